@@ -4,7 +4,9 @@ A completed order is a valid current order whose status is exactly ``completed``
 item line of such an order contributes ``quantity * unit_price`` to the order's date. Revenue
 is summed per order first and per day second: the first aggregation is partial on the map side,
 so even an order holding a large share of all lines reaches its reducer as a few partial sums,
-and after it a plain count per day equals the distinct order count.
+and after it a plain count per day equals the distinct order count. Sums are exact and
+order-independent (:mod:`daybook.functions.exact`), so the rounded daily figure does not
+depend on partitioning.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.exact import merge_parts, parts_value, sum_parts
 from daybook.functions.rounding import round_cents
 from daybook.operators.validate import REASON
 
@@ -36,17 +39,30 @@ def completed_lines(tagged_items: DataFrame) -> DataFrame:
     )
 
 
-def revenue_per_order(lines: DataFrame) -> DataFrame:
-    """One row per completed order with at least one valid item: unrounded total and line count."""
+def revenue_per_order_parts(lines: DataFrame) -> DataFrame:
+    """Per completed order: exact partial sums of its amounts and its line count."""
     return lines.groupBy("order_date", "order_id").agg(
-        F.sum("amount").alias("order_total"),
+        *sum_parts(F.col("amount"), "total"),
         F.count(F.lit(1)).alias("items"),
-    ).select("order_date", "order_id", "order_total", "items")
+    )
 
 
-def daily_revenue(per_order: DataFrame) -> DataFrame:
+def revenue_per_order(lines: DataFrame) -> DataFrame:
+    """One row per completed order with at least one valid item: unrounded total and line count."""
+    return revenue_per_order_parts(lines).select(
+        "order_date", "order_id", parts_value("total").alias("order_total"), "items"
+    )
+
+
+def daily_revenue(per_order_parts: DataFrame) -> DataFrame:
     """One row per order date: revenue rounded once to cents, and the number of orders."""
-    return per_order.groupBy("order_date").agg(
-        round_cents(F.sum("order_total")).alias("total_revenue"),
-        F.count(F.lit(1)).alias("orders_count"),
+    return (
+        per_order_parts.groupBy("order_date")
+        .agg(*merge_parts("total"), F.count(F.lit(1)).alias("orders_count"))
+        .select(
+            "order_date",
+            round_cents(parts_value("total")).alias("total_revenue"),
+            "orders_count",
+        )
     )
+

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.exact import parts_value
 from daybook.functions.text import clean_text
 from daybook.operators import clean, dedup, revenue, validate
 from daybook.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys
@@ -111,10 +112,16 @@ class Job:
     def completed_lines(self) -> DataFrame:
         return revenue.completed_lines(self.tagged_items)
 
+    @cached_property
+    def per_order_parts(self) -> DataFrame:
+        return revenue.revenue_per_order_parts(self.completed_lines)
+
     @cached_property
     def per_order(self) -> DataFrame:
-        return revenue.revenue_per_order(self.completed_lines)
+        return self.per_order_parts.select(
+            "order_date", "order_id", parts_value("total").alias("order_total"), "items"
+        )
 
     @cached_property
     def daily(self) -> DataFrame:
-        return revenue.daily_revenue(self.per_order)
+        return revenue.daily_revenue(self.per_order_parts)
