@@ -1,11 +1,12 @@
-"""Order-independent sums of double amounts.
+"""Exact, order-independent money sums.
 
 A plain ``SUM`` of doubles depends on the order of additions, so with Spark it depends on
-partitioning, and a total that lands near a half cent can round either way from one run to
-the next. These helpers sum the finite amounts as ``DECIMAL(38,12)`` (exact, associative) and
-track infinities and NaN separately, then turn the result back into a double. The same sum
-comes out however the rows are split, and it splits into partial sums that re-aggregate
-exactly (per order, then per day).
+partitioning, and a total near a half cent can round either way from one run to the next.
+Amounts are therefore carried twice: as the double ``quantity * unit_price`` and as the exact
+decimal product of the written numbers. Sums add the exact decimals (associative, so the
+same total comes out however rows are split), track infinities and NaN separately, and
+re-aggregate exactly (per order, then per day). Rounding to cents is half-to-even on the
+exact total. The rare finite amount outside the decimal range is summed as a double.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(38,12)"
+from daybook.functions.rounding import round_cents
+
+SUM_TYPE = "decimal(38,9)"
 _INF = float("inf")
 
 
@@ -21,37 +24,60 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(_INF))
 
 
-def sum_parts(amount: Column, prefix: str) -> list[Column]:
-    """Aggregate expressions for the partial sum of ``amount`` (columns named ``prefix_*``)."""
+def exact_amount(qty_exact: Column, price_exact: Column) -> Column:
+    """The exact product of two decimals, as the sum type."""
+    return (qty_exact * price_exact).cast(SUM_TYPE)
+
+
+def sum_parts(amount: Column, exact: Column, prefix: str) -> list[Column]:
+    """Aggregates for the partial sum of ``amount`` (columns named ``prefix_*``)."""
+    finite = _finite(amount)
     return [
-        F.try_sum(F.when(_finite(amount), amount.cast(EXACT_TYPE))).alias(f"{prefix}_dec"),
+        F.try_sum(F.when(finite, exact)).alias(f"{prefix}_dec"),
+        F.sum(F.when(finite & exact.isNull(), amount)).alias(f"{prefix}_rest"),
         F.max(amount == F.lit(_INF)).alias(f"{prefix}_pinf"),
         F.max(amount == F.lit(-_INF)).alias(f"{prefix}_ninf"),
         F.max(F.isnan(amount)).alias(f"{prefix}_nan"),
     ]
 
 
-def merge_parts(prefix: str, out: str | None = None) -> list[Column]:
-    """Aggregate expressions combining partial sums produced by :func:`sum_parts`."""
-    out = out or prefix
+def merge_parts(prefix: str) -> list[Column]:
+    """Aggregates combining partial sums produced by :func:`sum_parts`."""
     return [
-        F.try_sum(f"{prefix}_dec").alias(f"{out}_dec"),
-        F.max(f"{prefix}_pinf").alias(f"{out}_pinf"),
-        F.max(f"{prefix}_ninf").alias(f"{out}_ninf"),
-        F.max(f"{prefix}_nan").alias(f"{out}_nan"),
+        F.try_sum(f"{prefix}_dec").alias(f"{prefix}_dec"),
+        F.sum(f"{prefix}_rest").alias(f"{prefix}_rest"),
+        F.max(f"{prefix}_pinf").alias(f"{prefix}_pinf"),
+        F.max(f"{prefix}_ninf").alias(f"{prefix}_ninf"),
+        F.max(f"{prefix}_nan").alias(f"{prefix}_nan"),
     ]
 
 
-def parts_value(prefix: str) -> Column:
-    """The double value of a partial sum: NaN, an infinity, or the exact sum rounded to double."""
+def _special(prefix: str, finite_value: Column) -> Column:
     pinf, ninf, nan = F.col(f"{prefix}_pinf"), F.col(f"{prefix}_ninf"), F.col(f"{prefix}_nan")
     return (
         F.when(nan | (pinf & ninf), F.lit(float("nan")))
         .when(pinf, F.lit(_INF))
         .when(ninf, F.lit(-_INF))
-        .otherwise(F.coalesce(F.col(f"{prefix}_dec"), F.lit(0)).cast("double"))
+        .otherwise(finite_value)
+    )
+
+
+def parts_value(prefix: str) -> Column:
+    """The double value of a partial sum: NaN, an infinity, or the exact sum as a double."""
+    dec = F.coalesce(F.col(f"{prefix}_dec"), F.lit(0).cast(SUM_TYPE))
+    rest = F.col(f"{prefix}_rest")
+    return _special(prefix, F.when(rest.isNull(), dec.cast("double")).otherwise(dec.cast("double") + rest))
+
+
+def parts_cents(prefix: str) -> Column:
+    """The sum rounded once to cents, half to even on the exact total."""
+    dec = F.coalesce(F.col(f"{prefix}_dec"), F.lit(0).cast(SUM_TYPE))
+    rest = F.col(f"{prefix}_rest")
+    return _special(
+        prefix,
+        F.when(rest.isNull(), F.bround(dec, 2).cast("double")).otherwise(round_cents(dec.cast("double") + rest)),
     )
 
 
 def parts_columns(prefix: str) -> list[str]:
-    return [f"{prefix}_dec", f"{prefix}_pinf", f"{prefix}_ninf", f"{prefix}_nan"]
+    return [f"{prefix}_{p}" for p in ("dec", "rest", "pinf", "ninf", "nan")]

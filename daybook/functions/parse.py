@@ -69,3 +69,15 @@ def parse_decimal_2(col: Column) -> Column:
 def is_valid_run_date(col: Column) -> Column:
     """True when the text is a real calendar date written as Y-M-D with 1-2 digit parts."""
     return col.rlike(RUN_DATE_PATTERN) & F.try_to_date(col, "yyyy-M-d").isNotNull()
+
+
+EXACT_NUMBER_TYPE = "decimal(22,8)"
+
+
+def parse_exact_number(col: Column) -> Column:
+    """The same plain-number text as an exact ``DECIMAL(22,8)`` (null when out of that range).
+
+    Money is summed from these exact values, so a total is the exact sum of
+    ``quantity * unit_price`` as written, free of binary rounding noise.
+    """
+    return F.when(col.rlike(NUMBER_PATTERN), col.try_cast(EXACT_NUMBER_TYPE))

@@ -64,10 +64,17 @@ def round_cents(col: str) -> str:
     return f"(round_even(({col}) * 100, 0) / 100)"
 
 
-def sum_parts(amount: str, prefix: str) -> str:
-    """Aggregates for an order-independent sum, as in :mod:`daybook.functions.exact`."""
+
+def exact_number(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match({col}, {quote(NUMBER_PATTERN)}) THEN try_cast({col} AS DECIMAL(22,8)) END)"
+
+
+def sum_parts(amount: str, exact: str, prefix: str) -> str:
+    """Aggregates for an exact, order-independent sum, as in :mod:`daybook.functions.exact`."""
+    finite = f"isfinite({amount})"
     return (
-        f"sum(CASE WHEN isfinite({amount}) THEN CAST({amount} AS DECIMAL(38,12)) END) AS {prefix}_dec, "
+        f"sum(CASE WHEN {finite} THEN CAST({exact} AS DECIMAL(38,9)) END) AS {prefix}_dec, "
+        f"sum(CASE WHEN {finite} AND {exact} IS NULL THEN {amount} END) AS {prefix}_rest, "
         f"bool_or({amount} = CAST('inf' AS DOUBLE)) AS {prefix}_pinf, "
         f"bool_or({amount} = -CAST('inf' AS DOUBLE)) AS {prefix}_ninf, "
         f"bool_or(isnan({amount})) AS {prefix}_nan"
@@ -76,14 +83,33 @@ def sum_parts(amount: str, prefix: str) -> str:
 
 def merge_parts(prefix: str) -> str:
     return (
-        f"sum({prefix}_dec) AS {prefix}_dec, bool_or({prefix}_pinf) AS {prefix}_pinf, "
+        f"sum({prefix}_dec) AS {prefix}_dec, sum({prefix}_rest) AS {prefix}_rest, "
+        f"bool_or({prefix}_pinf) AS {prefix}_pinf, "
         f"bool_or({prefix}_ninf) AS {prefix}_ninf, bool_or({prefix}_nan) AS {prefix}_nan"
     )
 
 
-def parts_value(prefix: str) -> str:
+def _special(prefix: str, finite: str) -> str:
     return (
         f"(CASE WHEN {prefix}_nan OR ({prefix}_pinf AND {prefix}_ninf) THEN CAST('nan' AS DOUBLE) "
         f"WHEN {prefix}_pinf THEN CAST('inf' AS DOUBLE) WHEN {prefix}_ninf THEN -CAST('inf' AS DOUBLE) "
-        f"ELSE CAST(CAST(coalesce({prefix}_dec, 0) AS VARCHAR) AS DOUBLE) END)"
+        f"ELSE {finite} END)"
+    )
+
+
+def _to_double(dec: str) -> str:
+    return f"CAST(CAST({dec} AS VARCHAR) AS DOUBLE)"
+
+
+def parts_value(prefix: str) -> str:
+    dec = _to_double(f"coalesce({prefix}_dec, 0)")
+    return _special(prefix, f"(CASE WHEN {prefix}_rest IS NULL THEN {dec} ELSE {dec} + {prefix}_rest END)")
+
+
+def parts_cents(prefix: str) -> str:
+    dec = f"coalesce({prefix}_dec, 0)"
+    return _special(
+        prefix,
+        f"(CASE WHEN {prefix}_rest IS NULL THEN {_to_double(f'round_even({dec}, 2)')} "
+        f"ELSE {round_cents(_to_double(dec) + ' + ' + prefix + '_rest')} END)",
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.parse import parse_iso_date, parse_iso_timestamp, parse_number
+from daybook.functions.parse import parse_exact_number, parse_iso_date, parse_iso_timestamp, parse_number
 from daybook.functions.text import clean_text
 
 
@@ -48,7 +48,10 @@ def clean_orders(rows: DataFrame) -> DataFrame:
 
 
 def clean_items(rows: DataFrame) -> DataFrame:
-    """Typed item lines: text rule everywhere, numeric quantity and price, ISO timestamp."""
+    """Typed item lines: text rule everywhere, numeric quantity and price, ISO timestamp.
+
+    Quantity and price also come as exact decimals (``*_exact``) for money sums.
+    """
     return rows.select(
         "src_file",
         "line_no",
@@ -59,4 +62,6 @@ def clean_items(rows: DataFrame) -> DataFrame:
         parse_number(_text("quantity")).alias("quantity"),
         parse_number(_text("unit_price")).alias("unit_price"),
         parse_iso_timestamp(_text("ingested_at")).alias("ingested_at"),
+        parse_exact_number(_text("quantity")).alias("quantity_exact"),
+        parse_exact_number(_text("unit_price")).alias("unit_price_exact"),
     )

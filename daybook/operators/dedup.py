@@ -28,15 +28,15 @@ def version_rank_key(ts: Column) -> Column:
     )
 
 
-def latest_versions(rows: DataFrame, key: str, payload: list[str], ts: str = "ingested_at") -> DataFrame:
-    """One row per ``key`` value: the winning line's ``payload`` columns and the group's line count."""
+def latest_versions(rows: DataFrame, keys: list[str], payload: list[str], ts: str = "ingested_at") -> DataFrame:
+    """One row per ``keys`` value: the winning line's ``payload`` columns and the group's line count."""
     return (
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .agg(
             F.min_by(F.struct(*payload), version_rank_key(F.col(ts))).alias("kept"),
             F.count(F.lit(1)).alias("versions"),
         )
-        .select(key, "kept.*", "versions")
+        .select(*keys, "kept.*", "versions")
     )
 
 
@@ -46,10 +46,15 @@ LATEST_ORDER_COLUMNS = [
 ]
 
 
-def latest_order_versions(clean_orders: DataFrame) -> DataFrame:
-    """The current version of every order id (null ids as one group) with its line count."""
-    payload = ["src_file", "line_no", "run_date", "customer_id", "order_date", "status", "ingested_at", "channel", "note"]
-    return latest_versions(clean_orders, "order_id", payload)
+def latest_order_versions(clean_orders: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """The current version of every order id (null ids as one group) with its line count.
+
+    ``scope`` names columns that split the lines into independent batches (for example
+    ``run_date`` to run every daily batch at once); the run date itself is always carried.
+    """
+    payload = [c for c in ["src_file", "line_no", "run_date", "customer_id", "order_date", "status",
+                           "ingested_at", "channel", "note"] if c not in scope]
+    return latest_versions(clean_orders, [*scope, "order_id"], payload)
 
 
 def rank_versions(rows: DataFrame, key: str, ts: str = "ingested_at") -> Column:

@@ -5,8 +5,8 @@ item line of such an order contributes ``quantity * unit_price`` to the order's
 is summed per order first and per day second: the first aggregation is partial on the map side,
 so even an order holding a large share of all lines reaches its reducer as a few partial sums,
 and after it a plain count per day equals the distinct order count. Sums are exact and
-order-independent (:mod:`daybook.functions.exact`), so the rounded daily figure does not
-depend on partitioning.
+order-independent (:mod:`daybook.functions.exact`): the daily figure is the exact total of
+the written quantities times prices, rounded half to even to cents, whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.exact import merge_parts, parts_value, sum_parts
-from daybook.functions.rounding import round_cents
+from daybook.functions.exact import exact_amount, merge_parts, parts_cents, parts_value, sum_parts
 from daybook.operators.validate import REASON
 
 
@@ -36,32 +35,35 @@ def completed_lines(tagged_items: DataFrame) -> DataFrame:
         "quantity",
         "unit_price",
         (F.col("quantity") * F.col("unit_price")).alias("amount"),
+        exact_amount(F.col("quantity_exact"), F.col("unit_price_exact")).alias("amount_exact"),
     )
 
 
-def revenue_per_order_parts(lines: DataFrame) -> DataFrame:
+def revenue_per_order_parts(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Per completed order: exact partial sums of its amounts and its line count."""
-    return lines.groupBy("order_date", "order_id").agg(
-        *sum_parts(F.col("amount"), "total"),
+    return lines.groupBy(*scope, "order_date", "order_id").agg(
+        *sum_parts(F.col("amount"), F.col("amount_exact"), "total"),
         F.count(F.lit(1)).alias("items"),
     )
 
 
-def revenue_per_order(lines: DataFrame) -> DataFrame:
+def revenue_per_order(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per completed order with at least one valid item: unrounded total and line count."""
-    return revenue_per_order_parts(lines).select(
+    return revenue_per_order_parts(lines, scope).select(
+        *scope,
         "order_date", "order_id", parts_value("total").alias("order_total"), "items"
     )
 
 
-def daily_revenue(per_order_parts: DataFrame) -> DataFrame:
+def daily_revenue(per_order_parts: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per order date: revenue rounded once to cents, and the number of orders."""
     return (
-        per_order_parts.groupBy("order_date")
+        per_order_parts.groupBy(*scope, "order_date")
         .agg(*merge_parts("total"), F.count(F.lit(1)).alias("orders_count"))
         .select(
+            *scope,
             "order_date",
-            round_cents(parts_value("total")).alias("total_revenue"),
+            parts_cents("total").alias("total_revenue"),
             "orders_count",
         )
     )

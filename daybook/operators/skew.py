@@ -24,13 +24,17 @@ DEFAULT_MIN_ROWS = 1_000_000
 DEFAULT_MAX_KEYS = 1_000
 
 
-def hot_keys(keys: DataFrame, key: str, min_rows: int = DEFAULT_MIN_ROWS, max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
+def hot_keys(keys: DataFrame, key: list[str], min_rows: int = DEFAULT_MIN_ROWS, max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
     """Keys holding at least ``min_rows`` rows, the ``max_keys`` heaviest at most."""
-    counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys).select(key)
+    present = F.lit(True)
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    counts = keys.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    heaviest = counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc(), *key)
+    return heaviest.limit(max_keys).select(*key)
 
 
-def left_join_on_key(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None = None) -> DataFrame:
+def left_join_on_key(left: DataFrame, right: DataFrame, key: list[str], hot: DataFrame | None = None) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` where ``right`` has at most one row per key.
 
     ``hot`` is an optional frame of hot keys from :func:`hot_keys`; without it the join is a
@@ -38,9 +42,9 @@ def left_join_on_key(left: DataFrame, right: DataFrame, key: str, hot: DataFrame
     """
     if hot is None:
         return left.join(right, key, "left")
-    marker = F.broadcast(hot.select(key, F.lit(True).alias("_hot_key")))
+    marker = F.broadcast(hot.select(*key, F.lit(True).alias("_hot_key")))
     marked = left.join(marker, key, "left")
-    hot_right = F.broadcast(right.join(F.broadcast(hot.select(key)), key, "left_semi"))
+    hot_right = F.broadcast(right.join(F.broadcast(hot.select(*key)), key, "left_semi"))
     hot_part = marked.where(F.col("_hot_key")).drop("_hot_key").join(hot_right, key, "left")
     cold_part = marked.where(F.col("_hot_key").isNull()).drop("_hot_key").join(right, key, "left")
     return hot_part.unionByName(cold_part)

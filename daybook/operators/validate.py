@@ -18,22 +18,29 @@ from daybook.operators.skew import left_join_on_key
 
 REASON = "rejection_reason"
 
-# Order rules in priority order: the first whose field is null names the rejection.
-ORDER_RULES = [
-    ("null_order_id", F.col("order_id").isNull()),
-    ("null_customer_id", F.col("customer_id").isNull()),
-    ("null_order_date", F.col("order_date").isNull()),
-    ("null_status", F.col("status").isNull()),
-]
-
-# Item row rules in priority order; the orphan rule comes after them.
-ITEM_ROW_RULES = [
-    ("null_quantity", F.col("quantity").isNull()),
-    ("invalid_unit_price", F.col("unit_price").isNull() | (F.col("unit_price") <= 0)),
+# Order rules in priority order: the first required field that is null names the rejection.
+ORDER_REQUIRED_FIELDS = [
+    ("null_order_id", "order_id"),
+    ("null_customer_id", "customer_id"),
+    ("null_order_date", "order_date"),
+    ("null_status", "status"),
 ]
 ORPHAN = "orphan_item"
 
 
+def order_rules() -> list[tuple[str, Column]]:
+    """Order rules in priority order."""
+    return [(reason, F.col(field).isNull()) for reason, field in ORDER_REQUIRED_FIELDS]
+
+
+def item_row_rules() -> list[tuple[str, Column]]:
+    """Item row rules in priority order; the orphan rule comes after them."""
+    return [
+        ("null_quantity", F.col("quantity").isNull()),
+        ("invalid_unit_price", F.col("unit_price").isNull() | (F.col("unit_price") <= 0)),
+    ]
+
+
 def first_failure(rules: list[tuple[str, Column]]) -> Column:
     """The reason of the first failing rule, or null when all pass."""
     expr = None
@@ -44,22 +51,27 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
 
 def tag_orders(latest: DataFrame) -> DataFrame:
     """Current order versions with ``rejection_reason`` (null when valid)."""
-    return latest.withColumn(REASON, first_failure(ORDER_RULES))
+    return latest.withColumn(REASON, first_failure(order_rules()))
 
 
-def valid_order_keys(tagged_orders: DataFrame) -> DataFrame:
+def valid_order_keys(tagged_orders: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Ids of valid current orders, of any status, with their status and date."""
     return tagged_orders.where(F.col(REASON).isNull() & F.col("order_id").isNotNull()).select(
-        "order_id", "status", "order_date"
+        *scope, "order_id", "status", "order_date"
     )
 
 
 def item_row_reason() -> Column:
     """The quantity and price rules, which need no order."""
-    return first_failure(ITEM_ROW_RULES)
+    return first_failure(item_row_rules())
 
 
-def tag_items(clean_items: DataFrame, valid_keys: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def tag_items(
+    clean_items: DataFrame,
+    valid_keys: DataFrame,
+    hot: DataFrame | None = None,
+    scope: tuple[str, ...] = (),
+) -> DataFrame:
     """Item lines with ``rejection_reason`` and, for matched items, their order's status and date.
 
     Only lines that pass the row rules and carry an id take part in the join; the rest are
@@ -68,6 +80,7 @@ def tag_items(clean_items: DataFrame, valid_keys: DataFrame, hot: DataFrame | No
     ``hot`` optionally lists order ids heavy enough to join by broadcast instead of shuffle.
     """
     orders = valid_keys.select(
+        *scope,
         "order_id",
         F.col("status").alias("order_status"),
         F.col("order_date").alias("order_date"),
@@ -77,7 +90,7 @@ def tag_items(clean_items: DataFrame, valid_keys: DataFrame, hot: DataFrame | No
     staged = clean_items.withColumn(REASON, row_reason)
     joinable = staged.where(F.col(REASON).isNull() & F.col("order_id").isNotNull())
     other = staged.where(F.col(REASON).isNotNull() | F.col("order_id").isNull())
-    matched = left_join_on_key(joinable, orders, "order_id", hot).withColumn(
+    matched = left_join_on_key(joinable, orders, [*scope, "order_id"], hot).withColumn(
         REASON, F.when(F.col("order_found").isNull(), F.lit(ORPHAN))
     )
     unmatched = other.withColumn(REASON, F.coalesce(F.col(REASON), F.lit(ORPHAN)))

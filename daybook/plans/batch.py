@@ -58,9 +58,15 @@ def run_date_batch(landing: Landing, run_date: str) -> Batch:
 
 @dataclass
 class Job:
-    """The job's frames over one batch, built lazily and shared between outputs."""
+    """The job's frames over one batch, built lazily and shared between outputs.
+
+    ``scope`` lists columns that split the batch into independent runs: with
+    ``("run_date",)`` every run date is deduplicated, validated and summed on its own, all in
+    one distributed job, exactly as if each run date's job ran separately.
+    """
 
     batch: Batch
+    scope: tuple[str, ...] = ()
     hot_min_rows: int = DEFAULT_MIN_ROWS
     hot_max_keys: int = DEFAULT_MAX_KEYS
 
@@ -74,7 +80,7 @@ class Job:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return dedup.latest_order_versions(self.clean_orders)
+        return dedup.latest_order_versions(self.clean_orders, self.scope)
 
     @cached_property
     def tagged_orders(self) -> DataFrame:
@@ -86,19 +92,19 @@ class Job:
 
     @cached_property
     def valid_keys(self) -> DataFrame:
-        return validate.valid_order_keys(self.tagged_orders)
+        return validate.valid_order_keys(self.tagged_orders, self.scope)
 
     @cached_property
     def hot_order_ids(self) -> DataFrame | None:
         raw = self.batch.raw_item_rows
         if raw is None:
             return None
-        keys = raw.select(clean_text(F.col("order_id")).alias("order_id"))
-        return hot_keys(keys, "order_id", self.hot_min_rows, self.hot_max_keys)
+        keys = raw.select(*self.scope, clean_text(F.col("order_id")).alias("order_id"))
+        return hot_keys(keys, [*self.scope, "order_id"], self.hot_min_rows, self.hot_max_keys)
 
     @cached_property
     def tagged_items(self) -> DataFrame:
-        return validate.tag_items(self.clean_items, self.valid_keys, self.hot_order_ids)
+        return validate.tag_items(self.clean_items, self.valid_keys, self.hot_order_ids, self.scope)
 
     @cached_property
     def rejected_items(self) -> DataFrame:
@@ -114,14 +120,15 @@ class Job:
 
     @cached_property
     def per_order_parts(self) -> DataFrame:
-        return revenue.revenue_per_order_parts(self.completed_lines)
+        return revenue.revenue_per_order_parts(self.completed_lines, self.scope)
 
     @cached_property
     def per_order(self) -> DataFrame:
         return self.per_order_parts.select(
+            *self.scope,
             "order_date", "order_id", parts_value("total").alias("order_total"), "items"
         )
 
     @cached_property
     def daily(self) -> DataFrame:
-        return revenue.daily_revenue(self.per_order_parts)
+        return revenue.daily_revenue(self.per_order_parts, self.scope)

@@ -47,24 +47,44 @@ CLEAN_ITEMS_SELECT = f"""
         {s.clean_text('product_id')} AS product_id,
         {s.number(s.clean_text('quantity'))} AS quantity,
         {s.number(s.clean_text('unit_price'))} AS unit_price,
-        {s.iso_timestamp(s.clean_text('ingested_at'))} AS ingested_at"""
+        {s.iso_timestamp(s.clean_text('ingested_at'))} AS ingested_at,
+        {s.exact_number(s.clean_text('quantity'))} AS quantity_exact,
+        {s.exact_number(s.clean_text('unit_price'))} AS unit_price_exact"""
 
-JOB_CTES = f"""
+RUN_CHECK_CTES = f"""
 {FILE_CHECK_CTES},
+run_dates AS (
+    SELECT run_date,
+        count(DISTINCT CASE WHEN kind = 'orders' THEN src_file END) AS orders_files,
+        count(DISTINCT CASE WHEN kind = 'order_items' THEN src_file END) AS item_files,
+        count(DISTINCT CASE WHEN src_file NOT IN (SELECT src_file FROM good_files) THEN src_file END) AS bad_files
+    FROM landing_files GROUP BY run_date
+),
+ok_run_dates AS (
+    SELECT run_date FROM run_dates
+    WHERE regexp_full_match(run_date, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}')
+      AND try_strptime(run_date, '%Y-%m-%d') IS NOT NULL
+      AND orders_files > 0 AND item_files > 0 AND bad_files = 0
+)"""
+
+
+def job_ctes(line_filter: str, scope: str = "") -> str:
+    """The job's CTEs over lines passing ``line_filter``; ``scope`` ('' or 'run_date, ') splits runs."""
+    on_scope = "i.run_date = v.run_date AND " if scope else ""
+    v_scope = "v.run_date AS run_date_v, " if scope else ""
+    return f"""
 order_lines AS (
-    SELECT DISTINCT ON (src_file, line_no) * FROM order_rows
-    WHERE src_file IN (SELECT src_file FROM good_files)
+    SELECT DISTINCT ON (src_file, line_no) * FROM order_rows WHERE {line_filter}
 ),
 item_lines AS (
-    SELECT DISTINCT ON (src_file, line_no) * FROM order_item_rows
-    WHERE src_file IN (SELECT src_file FROM good_files)
+    SELECT DISTINCT ON (src_file, line_no) * FROM order_item_rows WHERE {line_filter}
 ),
 clean_orders AS ({CLEAN_ORDERS_SELECT} FROM order_lines),
 clean_items AS ({CLEAN_ITEMS_SELECT} FROM item_lines),
 latest AS (
-    SELECT *, count(*) OVER (PARTITION BY order_id) AS versions FROM clean_orders
+    SELECT *, count(*) OVER (PARTITION BY {scope}order_id) AS versions FROM clean_orders
     QUALIFY row_number() OVER (
-        PARTITION BY order_id ORDER BY ingested_at DESC NULLS LAST, run_date, src_file, line_no) = 1
+        PARTITION BY {scope}order_id ORDER BY ingested_at DESC NULLS LAST, run_date, src_file, line_no) = 1
 ),
 tagged_orders AS (
     SELECT *, CASE
@@ -75,35 +95,39 @@ tagged_orders AS (
     FROM latest
 ),
 valid_keys AS (
-    SELECT order_id, status, order_date FROM tagged_orders
+    SELECT {scope}order_id, status, order_date FROM tagged_orders
     WHERE rejection_reason IS NULL AND order_id IS NOT NULL
 ),
 tagged_items AS (
-    SELECT i.*, v.status AS order_status, v.order_date AS order_date, CASE
+    SELECT i.*, {v_scope}v.status AS order_status, v.order_date AS order_date, CASE
         WHEN i.quantity IS NULL THEN 'null_quantity'
         WHEN i.unit_price IS NULL OR i.unit_price <= 0 THEN 'invalid_unit_price'
         WHEN v.order_id IS NULL THEN 'orphan_item' END AS rejection_reason
-    FROM clean_items i LEFT JOIN valid_keys v ON i.order_id = v.order_id
+    FROM clean_items i LEFT JOIN valid_keys v ON {on_scope}i.order_id = v.order_id
 ),
 completed_lines AS (
     SELECT src_file, line_no, run_date, order_id, order_date, product_id, quantity, unit_price,
-        quantity * unit_price AS amount
+        quantity * unit_price AS amount, quantity_exact * unit_price_exact AS amount_exact
     FROM tagged_items WHERE rejection_reason IS NULL AND order_status = 'completed'
 ),
 per_order_parts AS (
-    SELECT order_date, order_id, {s.sum_parts('amount', 'total')}, count(*) AS items
-    FROM completed_lines GROUP BY order_date, order_id
+    SELECT {scope}order_date, order_id, {s.sum_parts('amount', 'amount_exact', 'total')}, count(*) AS items
+    FROM completed_lines GROUP BY {scope}order_date, order_id
 ),
 per_order AS (
-    SELECT order_date, order_id, {s.parts_value('total')} AS order_total, items FROM per_order_parts
+    SELECT {scope}order_date, order_id, {s.parts_value('total')} AS order_total, items FROM per_order_parts
 ),
 daily AS (
-    SELECT order_date, {s.round_cents(s.parts_value('total'))} AS total_revenue, orders_count
-    FROM (SELECT order_date, {s.merge_parts('total')}, count(*) AS orders_count
-          FROM per_order_parts GROUP BY order_date)
+    SELECT {scope}order_date, {s.parts_cents('total')} AS total_revenue, orders_count
+    FROM (SELECT {scope}order_date, {s.merge_parts('total')}, count(*) AS orders_count
+          FROM per_order_parts GROUP BY {scope}order_date)
 )"""
 
 
+JOB_CTES = f"""
+{FILE_CHECK_CTES},
+{job_ctes("src_file IN (SELECT src_file FROM good_files)")}"""
+
 def _q(body: str) -> str:
     return f"WITH {JOB_CTES}\n{body}"
 
@@ -164,5 +188,6 @@ COMPLETED_ORDER_LINES_SQL = _q("SELECT src_file, line_no, order_id, order_date,
 CLEAN_ORDERS_SQL = f"""WITH lines AS (SELECT DISTINCT ON (src_file, line_no) * FROM order_rows)
 {CLEAN_ORDERS_SELECT} FROM lines"""
 
-CLEAN_ITEMS_SQL = f"""WITH lines AS (SELECT DISTINCT ON (src_file, line_no) * FROM order_item_rows)
-{CLEAN_ITEMS_SELECT} FROM lines"""
+CLEAN_ITEMS_SQL = f"""WITH lines AS (SELECT DISTINCT ON (src_file, line_no) * FROM order_item_rows),
+cleaned AS ({CLEAN_ITEMS_SELECT} FROM lines)
+SELECT src_file, line_no, run_date, item_id, order_id, product_id, quantity, unit_price, ingested_at FROM cleaned"""
