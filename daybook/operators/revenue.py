@@ -34,6 +34,7 @@ def completed_lines(tagged_items: DataFrame) -> DataFrame:
         "product_id",
         "quantity",
         "unit_price",
+        "quantity_exact",
         (F.col("quantity") * F.col("unit_price")).alias("amount"),
         exact_amount(F.col("quantity_exact"), F.col("unit_price_exact")).alias("amount_exact"),
     )

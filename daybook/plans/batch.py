@@ -90,6 +90,13 @@ class Job:
     def rejected_orders(self) -> DataFrame:
         return self.tagged_orders.where(F.col(validate.REASON).isNotNull())
 
+    @cached_property
+    def valid_orders(self) -> DataFrame:
+        """Valid current versions with every cleaned column (customer, channel, ...)."""
+        return self.tagged_orders.where(
+            F.col(validate.REASON).isNull() & F.col("order_id").isNotNull()
+        )
+
     @cached_property
     def valid_keys(self) -> DataFrame:
         return validate.valid_order_keys(self.tagged_orders, self.scope)

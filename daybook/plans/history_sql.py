@@ -107,7 +107,7 @@ tagged_items AS (
 ),
 completed_lines AS (
     SELECT src_file, line_no, run_date, order_id, order_date, product_id, quantity, unit_price,
-        quantity * unit_price AS amount, quantity_exact * unit_price_exact AS amount_exact
+        quantity_exact, quantity * unit_price AS amount, quantity_exact * unit_price_exact AS amount_exact
     FROM tagged_items WHERE rejection_reason IS NULL AND order_status = 'completed'
 ),
 per_order_parts AS (
