@@ -17,7 +17,7 @@ from daybook.operators.validate import ORPHAN, REASON, order_rules
 from daybook.plans.batch import Job
 from daybook.plans.history import history_job
 
-_QTY_EXACT = F.col("quantity_exact")
+
 
 
 def _month(col: Column) -> Column:
@@ -68,7 +68,7 @@ def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     lines = history_job(spark, folder).completed_lines
     return lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        *sum_parts(F.col("quantity"), _QTY_EXACT.cast("decimal(38,9)"), "units"),
+        *sum_parts(F.col("quantity"), F.col("quantity_exact").cast("decimal(38,9)"), "units"),
         *sum_parts(F.col("amount"), F.col("amount_exact"), "total"),
     ).select("product_id", "lines", parts_value("units").alias("units"), parts_value("total").alias("revenue"))
 
