@@ -32,36 +32,58 @@ CLEAN_ITEM_COLUMNS = [
 
 
 def clean_orders(rows: DataFrame) -> DataFrame:
-    """Typed order lines: text rule everywhere, lower-case status, ISO date and timestamp."""
-    return rows.select(
+    """Typed order lines: text rule everywhere, lower-case status, ISO date and timestamp.
+
+    Two projections: the text rule first, then typing from the cleaned text. Each parser reads
+    its input several times (shape check, extraction, cast), and keeping the text rule in its
+    own projection makes those reads plain column references instead of repeated copies of
+    the cleaning expression, which keeps the generated code small.
+    """
+    text = rows.select(
+        "src_file",
+        "line_no",
+        "run_date",
+        *[_text(c).alias(c) for c in ("order_id", "customer_id", "order_date", "status", "ingested_at", "channel", "note")],
+    )
+    return text.select(
         "src_file",
         "line_no",
         "run_date",
-        _text("order_id").alias("order_id"),
-        _text("customer_id").alias("customer_id"),
-        parse_iso_date(_text("order_date")).alias("order_date"),
-        F.lower(_text("status")).alias("status"),
-        parse_iso_timestamp(_text("ingested_at")).alias("ingested_at"),
-        _text("channel").alias("channel"),
-        _text("note").alias("note"),
+        "order_id",
+        "customer_id",
+        parse_iso_date(F.col("order_date")).alias("order_date"),
+        F.lower(F.col("status")).alias("status"),
+        parse_iso_timestamp(F.col("ingested_at")).alias("ingested_at"),
+        "channel",
+        "note",
     )
 
 
+EXACT_ITEM_COLUMNS = ["quantity_exact", "unit_price_exact"]
+
+
 def clean_items(rows: DataFrame) -> DataFrame:
     """Typed item lines: text rule everywhere, numeric quantity and price, ISO timestamp.
 
-    Quantity and price also come as exact decimals (``*_exact``) for money sums.
+    Quantity and price also come as exact decimals (``*_exact``) for money sums. As for
+    orders, the text rule and the typing are separate projections.
     """
-    return rows.select(
+    text = rows.select(
+        "src_file",
+        "line_no",
+        "run_date",
+        *[_text(c).alias(c) for c in ("item_id", "order_id", "product_id", "quantity", "unit_price", "ingested_at")],
+    )
+    return text.select(
         "src_file",
         "line_no",
         "run_date",
-        _text("item_id").alias("item_id"),
-        _text("order_id").alias("order_id"),
-        _text("product_id").alias("product_id"),
-        parse_number(_text("quantity")).alias("quantity"),
-        parse_number(_text("unit_price")).alias("unit_price"),
-        parse_iso_timestamp(_text("ingested_at")).alias("ingested_at"),
-        parse_exact_number(_text("quantity")).alias("quantity_exact"),
-        parse_exact_number(_text("unit_price")).alias("unit_price_exact"),
+        "item_id",
+        "order_id",
+        "product_id",
+        parse_number(F.col("quantity")).alias("quantity"),
+        parse_number(F.col("unit_price")).alias("unit_price"),
+        parse_iso_timestamp(F.col("ingested_at")).alias("ingested_at"),
+        parse_exact_number(F.col("quantity")).alias("quantity_exact"),
+        parse_exact_number(F.col("unit_price")).alias("unit_price_exact"),
     )

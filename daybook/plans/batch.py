@@ -63,10 +63,17 @@ class Job:
     ``scope`` lists columns that split the batch into independent runs: with
     ``("run_date",)`` every run date is deduplicated, validated and summed on its own, all in
     one distributed job, exactly as if each run date's job ran separately.
+
+    Skew: by default the item-to-order join relies on adaptive execution, which splits an
+    oversized join partition (such as one holding a standing order's lines) into several
+    tasks at runtime without an extra pass. ``split_hot_keys`` adds an explicit split: one
+    cheap pass counts lines per order id and the heaviest ids (at least ``hot_min_rows``
+    lines, at most ``hot_max_keys`` ids) join by a bounded broadcast instead of a shuffle.
     """
 
     batch: Batch
     scope: tuple[str, ...] = ()
+    split_hot_keys: bool = False
     hot_min_rows: int = DEFAULT_MIN_ROWS
     hot_max_keys: int = DEFAULT_MAX_KEYS
 
@@ -104,7 +111,7 @@ class Job:
     @cached_property
     def hot_order_ids(self) -> DataFrame | None:
         raw = self.batch.raw_item_rows
-        if raw is None:
+        if raw is None or not self.split_hot_keys:
             return None
         keys = raw.select(*self.scope, clean_text(F.col("order_id")).alias("order_id"))
         return hot_keys(keys, [*self.scope, "order_id"], self.hot_min_rows, self.hot_max_keys)
