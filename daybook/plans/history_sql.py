@@ -68,19 +68,26 @@ ok_run_dates AS (
 )"""
 
 
-def job_ctes(line_filter: str, scope: str = "") -> str:
-    """The job's CTEs over lines passing ``line_filter``; ``scope`` ('' or 'run_date, ') splits runs."""
-    on_scope = "i.run_date = v.run_date AND " if scope else ""
-    v_scope = "v.run_date AS run_date_v, " if scope else ""
+def job_ctes(line_filter: str, scope: str = "", orders_from: str = "", items_from: str = "") -> str:
+    """The job's CTEs over lines passing ``line_filter``.
+
+    ``scope`` ('' or 'name, ') names a column splitting the lines into independent runs;
+    ``orders_from`` and ``items_from`` replace the distinct-line sources when given (they
+    must carry the scope column).
+    """
+    col = scope.rstrip(", ")
+    on_scope = f"i.{col} = v.{col} AND " if scope else ""
+    v_scope = f"v.{col} AS {col}_v, " if scope else ""
+    keep = f"{col}, " if scope and col != "run_date" else ""
+    orders_from = orders_from or f"SELECT DISTINCT ON (src_file, line_no) * FROM order_rows WHERE {line_filter}"
+    items_from = items_from or f"SELECT DISTINCT ON (src_file, line_no) * FROM order_item_rows WHERE {line_filter}"
+    clean_orders_select = CLEAN_ORDERS_SELECT.replace("SELECT src_file,", f"SELECT {keep}src_file,", 1)
+    clean_items_select = CLEAN_ITEMS_SELECT.replace("SELECT src_file,", f"SELECT {keep}src_file,", 1)
     return f"""
-order_lines AS (
-    SELECT DISTINCT ON (src_file, line_no) * FROM order_rows WHERE {line_filter}
-),
-item_lines AS (
-    SELECT DISTINCT ON (src_file, line_no) * FROM order_item_rows WHERE {line_filter}
-),
-clean_orders AS ({CLEAN_ORDERS_SELECT} FROM order_lines),
-clean_items AS ({CLEAN_ITEMS_SELECT} FROM item_lines),
+order_lines AS ({orders_from}),
+item_lines AS ({items_from}),
+clean_orders AS ({clean_orders_select} FROM order_lines),
+clean_items AS ({clean_items_select} FROM item_lines),
 latest AS (
     SELECT *, count(*) OVER (PARTITION BY {scope}order_id) AS versions FROM clean_orders
     QUALIFY row_number() OVER (
@@ -106,7 +113,7 @@ tagged_items AS (
     FROM clean_items i LEFT JOIN valid_keys v ON {on_scope}i.order_id = v.order_id
 ),
 completed_lines AS (
-    SELECT src_file, line_no, run_date, order_id, order_date, product_id, quantity, unit_price,
+    SELECT {keep}src_file, line_no, run_date, order_id, order_date, product_id, quantity, unit_price,
         quantity_exact, quantity * unit_price AS amount, quantity_exact * unit_price_exact AS amount_exact
     FROM tagged_items WHERE rejection_reason IS NULL AND order_status = 'completed'
 ),
