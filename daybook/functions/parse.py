@@ -35,13 +35,12 @@ def parse_iso_date(col: Column) -> Column:
 
     A zone offset never moves the day: ``2024-01-01T23:59:59+02:00`` is 2024-01-01.
     """
-    day = F.regexp_extract(col, DATE_PATTERN, 1)
-    return F.when(col.rlike(DATE_PATTERN), F.try_to_date(day, "yyyy-MM-dd"))
+    return F.when(col.rlike(DATE_PATTERN), F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_iso_timestamp(col: Column) -> Column:
     """The UTC instant of an ISO 8601 date-time; text without a zone is taken as UTC."""
-    has_zone = F.regexp_extract(col, TIMESTAMP_PATTERN, 1) != F.lit("")
+    has_zone = col.endswith("Z") | F.substring(col, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, col).otherwise(F.concat(col, F.lit("Z")))
     return F.when(col.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 

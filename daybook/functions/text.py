@@ -41,8 +41,13 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def unicode_trim(col: Column) -> Column:
-    """Strip leading and trailing Unicode whitespace."""
-    return F.btrim(col, F.lit(WHITESPACE))
+    """Strip leading and trailing Unicode whitespace.
+
+    Most values have no padding, so the first and last characters are checked with a hash
+    lookup first and the (slower) trim with a character set runs only on padded values.
+    """
+    edge = F.substring(col, 1, 1).isin(*WHITESPACE) | F.substring(col, -1, 1).isin(*WHITESPACE)
+    return F.when(edge, F.btrim(col, F.lit(WHITESPACE))).otherwise(col)
 
 
 def is_null_token(col: Column) -> Column:
