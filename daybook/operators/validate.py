@@ -74,24 +74,36 @@ def tag_items(
 ) -> DataFrame:
     """Item lines with ``rejection_reason`` and, for matched items, their order's status and date.
 
-    Only lines that pass the row rules and carry an id take part in the join; the rest are
-    rejected already (or are orphans for lack of an id) and are appended without shuffling.
-    That keeps the null-id lines, which would all hash to one reducer, out of the join.
+    One left join serves every line. Lines that pass the row rules and carry an id join on
+    ``(order_id, 0)``; every other line is already decided (rejected by a row rule, or an
+    orphan for lack of an id) and joins on ``(order_id or '', hash of its line)``, a key no
+    valid order carries with a matching reason. That keeps the join a single pass over the
+    lines (no filtered branches that would each recompute the cleaned lines) and spreads the
+    id-less lines over all reducers instead of hashing them all to the null key's partition.
     ``hot`` optionally lists order ids heavy enough to join by broadcast instead of shuffle.
     """
     orders = valid_keys.select(
         *scope,
         "order_id",
+        F.lit(0).cast("bigint").alias("_join_tag"),
         F.col("status").alias("order_status"),
         F.col("order_date").alias("order_date"),
         F.lit(True).alias("order_found"),
     )
     row_reason = item_row_reason()
     staged = clean_items.withColumn(REASON, row_reason)
-    joinable = staged.where(F.col(REASON).isNull() & F.col("order_id").isNotNull())
-    other = staged.where(F.col(REASON).isNotNull() | F.col("order_id").isNull())
-    matched = left_join_on_key(joinable, orders, [*scope, "order_id"], hot).withColumn(
-        REASON, F.when(F.col("order_found").isNull(), F.lit(ORPHAN))
-    )
-    unmatched = other.withColumn(REASON, F.coalesce(F.col(REASON), F.lit(ORPHAN)))
-    return matched.drop("order_found").unionByName(unmatched, allowMissingColumns=True)
+    joinable = F.col(REASON).isNull() & F.col("order_id").isNotNull()
+    keyed = staged.withColumn(
+        "_join_tag", F.when(joinable, F.lit(0).cast("bigint")).otherwise(F.xxhash64("src_file", "line_no").bitwiseOR(F.lit(1)))
+    ).withColumn("_join_id", F.coalesce(F.col("order_id"), F.lit("")))
+    right = orders.withColumnRenamed("order_id", "_join_id")
+    matched = left_join_on_key(keyed, right, [*scope, "_join_id", "_join_tag"], _hot_keys(hot, scope))
+    decided = F.coalesce(F.col(REASON), F.when(F.col("order_found").isNull(), F.lit(ORPHAN)))
+    return matched.withColumn(REASON, decided).drop("order_found", "_join_id", "_join_tag")
+
+
+def _hot_keys(hot: DataFrame | None, scope: tuple[str, ...]) -> DataFrame | None:
+    """Hot order ids as join keys of lines that take part in the order lookup."""
+    if hot is None:
+        return None
+    return hot.select(*scope, F.col("order_id").alias("_join_id"), F.lit(0).cast("bigint").alias("_join_tag"))

@@ -49,14 +49,13 @@ class Landing:
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """One row per ``(src_file, line_no)``: re-delivered copies collapse, repeats inside a file stay.
 
-    The line tables guarantee that rows equal in ``(src_file, line_no)`` are exact copies, so
-    a plain ``DISTINCT`` over the whole row is the same as keeping one row per line key. It
-    plans as a code-generated hash aggregation (partial on the map side, so copies landing in
-    the same task collapse before the shuffle) instead of the sort-based aggregation that
-    ``dropDuplicates`` on a key needs for its string columns. The shuffle hashes the whole
-    line, which spreads evenly however skewed the order ids are.
+    Copies are identical rows, so keeping any one of them is exact. The shuffle is keyed by
+    the line, which spreads evenly however skewed the order ids are. Deduplicating on the key
+    (rather than on whole rows) also stops the optimizer from pushing predicates on cleaned
+    values below this point, so cleaning runs once per line after the shuffle, in parallel,
+    instead of being copied into filters evaluated during the scan.
     """
-    return rows.distinct()
+    return rows.dropDuplicates(LINE_KEY)
 
 
 def shop_of(src_file_col) -> F.Column:
