@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators import report
+from daybook.operators import clean, report
 from daybook.operators.dedup import LATEST_ORDER_COLUMNS
 from daybook.operators.validate import ORPHAN, REASON
 from daybook.plans.batch import Job, full_history_batch
 from daybook.plans.daily_job import REJECTED_ITEM_COLUMNS, REJECTED_ORDER_COLUMNS
 from daybook.session import configure
-from daybook.sources.landing import Landing
+from daybook.sources.landing import Landing, distinct_lines
 
 VALID_ITEM_COLUMNS = [c for c in REJECTED_ITEM_COLUMNS if c != REASON]
 
@@ -101,17 +101,11 @@ def completed_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct order line cleaned and typed; no line dropped."""
-    from daybook.operators.clean import CLEAN_ORDER_COLUMNS, clean_orders as clean
-    from daybook.sources.landing import distinct_lines
-
     configure(spark)
-    return clean(distinct_lines(Landing.load(spark, folder).order_rows)).select(*CLEAN_ORDER_COLUMNS)
+    return clean.clean_orders(distinct_lines(Landing.load(spark, folder).order_rows)).select(*clean.CLEAN_ORDER_COLUMNS)
 
 
 def clean_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct item line cleaned and typed; no line dropped."""
-    from daybook.operators.clean import CLEAN_ITEM_COLUMNS, clean_items as clean
-    from daybook.sources.landing import distinct_lines
-
     configure(spark)
-    return clean(distinct_lines(Landing.load(spark, folder).item_rows)).select(*CLEAN_ITEM_COLUMNS)
+    return clean.clean_items(distinct_lines(Landing.load(spark, folder).item_rows)).select(*clean.CLEAN_ITEM_COLUMNS)
