@@ -19,6 +19,7 @@ from daybook.operators.validate import ORPHAN, REASON, tag_orders
 from daybook.plans.daily import ok_run_dates, runs_job
 from daybook.plans.history import history_job
 from daybook.session import configure, work_dir
+from daybook.sinks.changelog import ChangeLogTable
 from daybook.sinks.files import write_parquet
 from daybook.sources.landing import Landing
 
@@ -87,40 +88,41 @@ def current_orders_upsert(
     """Keep a current-orders table by merging run dates in ascending order.
 
     Each merge takes the order lines of ``chunk_size`` pending run dates (good files only,
-    id-less lines left out), keeps the winning line per id among them and the table's row,
-    and writes the result as the next version of the table; the merged run dates are then
-    logged. Winning is a minimum under the version order, so merging run dates one at a time
-    or several at once gives the same table, and merging a run date twice changes nothing.
-    Returns the table after the last run date with each row's rejection reason.
+    id-less lines left out), keeps the winning line per id among them, compares it with the
+    table's row for the same ids, and appends only the ids whose row changes to the table's
+    change log (:class:`daybook.sinks.changelog.ChangeLogTable`); the merged run dates are
+    then logged. Winning is a minimum under the version order, so merging run dates one at a
+    time or several at once gives the same table, and merging a run date twice changes
+    nothing. Returns the table after the last run date with each row's rejection reason.
     """
     configure(spark)
     landing = Landing.load(spark, folder)
     out = (output_dir or work_dir(spark, "current_orders")).rstrip("/")
     log_path = f"{out}/_applied"
+    table = ChangeLogTable(f"{out}/orders", ["order_id"])
     applied = set(_applied(spark, log_path))
     # Distinct run dates are bounded by the calendar: small metadata on the driver.
     all_dates = sorted(r["run_date"] for r in _run_dates(landing).collect())
     pending = [d for d in all_dates if d not in applied]
     lines = history_job(spark, folder).clean_orders.where(F.col("order_id").isNotNull())
     payload = ["src_file", "line_no", "run_date", "customer_id", "order_date", "status", "ingested_at", "channel", "note"]
+    schema = (
+        "order_id string, src_file string, line_no int, run_date string, customer_id string, order_date date, "
+        "status string, ingested_at timestamp, channel string, note string"
+    )
     log = _log(spark, log_path)
-    version = 0 if log is None else log.agg(F.max("version")).first()[0]
-    current = f"{out}/v{version:06d}" if version else None
+    merge_id = 0 if log is None else (log.agg(F.max("version")).first()[0] or 0)
     for dates in _chunks(pending, chunk_size):
+        merge_id += 1
         incoming = lines.where(F.col("run_date").isin(dates)).select("order_id", *payload)
-        if current is not None:
-            incoming = incoming.unionByName(spark.read.parquet(current).select("order_id", *payload))
-        merged = latest_versions(incoming, ["order_id"], payload).drop("versions")
-        version += 1
-        current = f"{out}/v{version:06d}"
-        write_parquet(merged, current)
-        spark.createDataFrame([(d, version) for d in dates], "run_date string, version int").write.mode(
+        current = table.latest(spark, schema, before=merge_id, keys=incoming)
+        both = incoming.withColumn("_new", F.lit(True)).unionByName(current.withColumn("_new", F.lit(False)))
+        winners = latest_versions(both, ["order_id"], [*payload, "_new"]).where(F.col("_new"))
+        table.append(winners.select("order_id", *payload), merge_id)
+        spark.createDataFrame([(d, merge_id) for d in dates], "run_date string, version int").write.mode(
             "append"
         ).parquet(log_path)
-    if current is None:
-        return spark.createDataFrame([], "order_id string, src_file string, line_no int, customer_id string, "
-                                         "order_date date, status string, ingested_at timestamp, rejection_reason string")
-    return tag_orders(spark.read.parquet(current)).select(*CURRENT_ORDER_COLUMNS)
+    return tag_orders(table.latest(spark, schema)).select(*CURRENT_ORDER_COLUMNS)
 
 
 def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
