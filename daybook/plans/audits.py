@@ -242,3 +242,24 @@ def shop_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         "shop", "files", "bad_header_files", "redelivered_files",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
+
+
+def shop_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows of the whole-history batch per shop, run date, table and reason.
+
+    Shows which upstream source produces which defect, and when; every count comes from one
+    aggregation over the tagged orders and items.
+    """
+    job = history_job(spark, folder)
+
+    def per(df: DataFrame, table: str) -> DataFrame:
+        return (
+            df.groupBy(shop_of(F.col("src_file")).alias("shop"), "run_date", F.col("rejection_reason"))
+            .agg(F.count(F.lit(1)).alias("rejects"))
+            .withColumn("line_table", F.lit(table))
+        )
+
+    cols = ["shop", "run_date", "line_table", "rejection_reason", "rejects"]
+    return per(job.rejected_orders, "orders").select(*cols).unionByName(
+        per(job.rejected_items, "order_items").select(*cols)
+    )

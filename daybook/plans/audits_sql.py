@@ -145,3 +145,10 @@ SELECT s.shop, s.files, s.bad_header_files, s.redelivered_files,
     coalesce(ol.n, 0) AS order_lines, coalesce(il.n, 0) AS item_lines,
     coalesce(ro.n, 0) AS rejected_orders, coalesce(ri.n, 0) AS rejected_items
 FROM shops s LEFT JOIN ol USING (shop) LEFT JOIN il USING (shop) LEFT JOIN ro USING (shop) LEFT JOIN ri USING (shop)"""
+
+SHOP_REJECT_REASONS_SQL = f"""WITH {JOB_CTES}
+SELECT split_part(src_file, '/', 1) AS shop, run_date, 'orders' AS line_table, rejection_reason, count(*) AS rejects
+FROM tagged_orders WHERE rejection_reason IS NOT NULL GROUP BY 1, 2, 4
+UNION ALL
+SELECT split_part(src_file, '/', 1), run_date, 'order_items', rejection_reason, count(*)
+FROM tagged_items WHERE rejection_reason IS NOT NULL GROUP BY 1, 2, 4"""
