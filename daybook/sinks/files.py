@@ -61,6 +61,8 @@ def read_csv(spark, path: str, schema: str) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("positiveInf", "Infinity")
+        .option("negativeInf", "-Infinity")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .schema(schema)
         .csv(path)

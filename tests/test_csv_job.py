@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from daybook.plans.daily_job import RunInputError, run_daily_job_from_csv
+from daybook.sinks.files import read_csv, write_csv
 from daybook.sources.csv_files import HeaderError, read_csv_files
 
 # Made-up sample files in the delivered layout: padded, upper-case and reordered headers, an
@@ -84,3 +85,13 @@ def test_failures_write_nothing(spark, input_dir, case):
         with pytest.raises(HeaderError):
             run_daily_job_from_csv(spark, input_dir, "2024-01-01", out)
     assert os.listdir(out) == []
+
+
+def test_money_text_round_trips(spark):
+    out = tempfile.mkdtemp(prefix="daybook-money-") + "/daily.csv"
+    rows = [(dt.date(2024, 1, 1), 12345678.9, 1), (dt.date(2024, 1, 2), float("inf"), 2), (dt.date(2024, 1, 3), -0.5, 3)]
+    write_csv(spark.createDataFrame(rows, "order_date date, total_revenue double, orders_count bigint"), out, money=("total_revenue",))
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    assert "12345678.90" in text and "E7" not in text
+    back = sorted(tuple(r) for r in read_csv(spark, out, "order_date date, total_revenue double, orders_count bigint").collect())
+    assert back == sorted(rows)
