@@ -10,6 +10,8 @@ first run date not yet applied and reapplying a run date changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from daybook.operators.dedup import latest_versions
 from daybook.operators.history_state import daily_revenue_after_each_run, order_states, revenue_changes
 from daybook.operators.validate import ORPHAN, REASON, tag_orders
 from daybook.plans.daily import ok_run_dates, runs_job
+from daybook.plans.batch import Job, full_history_batch
 from daybook.plans.history import history_job
 from daybook.session import configure, work_dir
 from daybook.sinks.changelog import ChangeLogTable
@@ -82,6 +85,21 @@ def _chunks(values: list[str], size: int) -> list[list[str]]:
     return [values[i:i + size] for i in range(0, len(values), size)]
 
 
+def _orders_of_run_dates(landing: Landing, dates: list[str]) -> DataFrame:
+    """Cleaned order lines with an id from good files of the given run dates.
+
+    The run-date filter applies to the raw lines, so it reaches the Parquet scan and only
+    those run dates' lines are deduplicated and cleaned.
+    """
+    subset = Landing(
+        landing.files,
+        landing.order_rows.where(F.col("run_date").isin(dates)),
+        landing.item_rows.where(F.col("run_date").isin(dates)),
+        landing.run_requests,
+    )
+    return Job(full_history_batch(subset)).clean_orders.where(F.col("order_id").isNotNull())
+
+
 def current_orders_upsert(
     spark: SparkSession, folder: str, output_dir: str | None = None, chunk_size: int = 31
 ) -> DataFrame:
@@ -104,7 +122,6 @@ def current_orders_upsert(
     # Distinct run dates are bounded by the calendar: small metadata on the driver.
     all_dates = sorted(r["run_date"] for r in _run_dates(landing).collect())
     pending = [d for d in all_dates if d not in applied]
-    lines = history_job(spark, folder).clean_orders.where(F.col("order_id").isNotNull())
     payload = ["src_file", "line_no", "run_date", "customer_id", "order_date", "status", "ingested_at", "channel", "note"]
     schema = (
         "order_id string, src_file string, line_no int, run_date string, customer_id string, order_date date, "
@@ -114,7 +131,7 @@ def current_orders_upsert(
     merge_id = 0 if log is None else (log.agg(F.max("version")).first()[0] or 0)
     for dates in _chunks(pending, chunk_size):
         merge_id += 1
-        incoming = lines.where(F.col("run_date").isin(dates)).select("order_id", *payload)
+        incoming = _orders_of_run_dates(landing, dates).select("order_id", *payload)
         current = table.latest(spark, schema, before=merge_id, keys=incoming)
         both = incoming.withColumn("_new", F.lit(True)).unionByName(current.withColumn("_new", F.lit(False)))
         winners = latest_versions(both, ["order_id"], [*payload, "_new"]).where(F.col("_new"))
@@ -165,8 +182,13 @@ def revenue_mart_merge(
     applied = set(_applied(spark, log_path))
     all_dates = sorted(r["run_date"] for r in _run_dates(landing).collect())
     pending = [d for d in all_dates if d not in applied]
-    after = daily_revenue_after_each_run(revenue_changes(job.clean_orders, job.clean_items))
     last = Window.partitionBy("order_date").orderBy(F.col("run_date").desc())
+    if pending:
+        changes = daily_revenue_after_each_run(revenue_changes(job.clean_orders, job.clean_items))
+        # Written once and read by every chunk, so the history is computed once per run.
+        after_path = f"{out}/_after-{uuid.uuid4().hex[:12]}"
+        write_parquet(changes, after_path)
+        after = spark.read.parquet(after_path)
     for dates in _chunks(pending, chunk_size):
         rows = after.where(F.col("run_date").isin(dates)).withColumn("_n", F.row_number().over(last)).where("_n = 1")
         changed = rows.select(
