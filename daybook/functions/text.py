@@ -40,25 +40,32 @@ NULL_TOKENS = (
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
+def one_of(col: Column, values) -> Column:
+    """True when ``col`` equals one of ``values``; the set is a single constant-folded literal."""
+    return F.array_contains(F.split(F.lit("\x00".join(values)), "\x00"), col)
+
+
 def unicode_trim(col: Column) -> Column:
     """Strip leading and trailing Unicode whitespace.
 
-    Most values have no padding, so the first and last characters are checked with a hash
-    lookup first and the (slower) trim with a character set runs only on padded values.
+    Most values have no padding, so the first and last characters are looked up in the
+    whitespace set first and the (slower) trim with a character set runs only on padded
+    values.
     """
-    edge = F.substring(col, 1, 1).isin(*WHITESPACE) | F.substring(col, -1, 1).isin(*WHITESPACE)
-    return F.when(edge, F.btrim(col, F.lit(WHITESPACE))).otherwise(col)
+    spaces = F.lit(WHITESPACE)
+    edge = spaces.contains(F.substring(col, 1, 1)) | spaces.contains(F.substring(col, -1, 1))
+    return F.when(edge, F.btrim(col, spaces)).otherwise(col)
 
 
 def is_null_token(col: Column) -> Column:
     """True when the raw value is one of the null tokens other than the empty string."""
-    return col.isin(*[t for t in NULL_TOKENS if t])
+    return one_of(col, [t for t in NULL_TOKENS if t])
 
 
 def clean_text(col: Column) -> Column:
     """The text rule: null tokens become null, then trim whitespace, then empty becomes null."""
     trimmed = unicode_trim(col)
-    return F.when(col.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(
+    return F.when(one_of(col, NULL_TOKENS), F.lit(None).cast("string")).otherwise(
         F.nullif(trimmed, F.lit(""))
     )
 
