@@ -331,3 +331,27 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["run_date", "line_table", "lines", "late_lines", "early_lines"]
     return orders.select(*cols).unionByName(item_counts.select(*cols))
 
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort month (month of a customer's first revenue-bearing order) and later month:
+    customers of the cohort ordering in that month, the cohort's size and their ratio.
+
+    Customers are reduced to distinct (customer, month) pairs before any count, so each count
+    is a plain aggregation over a table bounded by customers times active months.
+    """
+    per = _orders_with(history_job(spark, folder), "customer_id").select(
+        "customer_id", _month(F.col("order_date")).alias("month")
+    ).distinct()
+    cohorts = per.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = per.join(cohorts, "customer_id")
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    months_since = (
+        (F.substring("month", 1, 4).cast("int") - F.substring("cohort_month", 1, 4).cast("int")) * 12
+        + F.substring("month", 6, 2).cast("int") - F.substring("cohort_month", 6, 2).cast("int")
+    )
+    counts = active.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "month", months_since.alias("months_since"), "customers", "cohort_customers",
+        (F.col("customers") / F.col("cohort_customers")).alias("retention"),
+    )

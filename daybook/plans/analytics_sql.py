@@ -182,3 +182,18 @@ SELECT i.run_date, 'order_items', count(*),
 FROM clean_items i LEFT JOIN (SELECT order_id, min(run_date) AS first FROM clean_orders
                               WHERE order_id IS NOT NULL GROUP BY order_id) f ON i.order_id = f.order_id
 GROUP BY i.run_date""")
+
+CUSTOMER_RETENTION_SQL = _q(f"""
+, cm AS (
+    SELECT DISTINCT o.customer_id, strftime(p.order_date, '%Y-%m') AS month
+    FROM per_order_parts p JOIN {_VALID_ORDERS} o USING (order_id)
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM cm GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, cm.month,
+    CAST((CAST(substr(cm.month, 1, 4) AS INTEGER) - CAST(substr(c.cohort_month, 1, 4) AS INTEGER)) * 12
+        + CAST(substr(cm.month, 6, 2) AS INTEGER) - CAST(substr(c.cohort_month, 6, 2) AS INTEGER) AS INTEGER) AS months_since,
+    count(*) AS customers, any_value(s.cohort_customers) AS cohort_customers,
+    count(*) / any_value(s.cohort_customers) AS retention
+FROM cm JOIN cohorts c USING (customer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, cm.month""")
