@@ -355,3 +355,26 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
         "cohort_month", "month", months_since.alias("months_since"), "customers", "cohort_customers",
         (F.col("customers") / F.col("cohort_customers")).alias("retention"),
     )
+
+
+# Upper edges of the order-size bands, in currency units; the last band is open-ended.
+ORDER_BAND_EDGES = [(100.0, "under_100"), (1000.0, "100_to_1000")]
+
+
+def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue-bearing completed orders per order date and size band, with the band's revenue.
+
+    Bands: ``negative`` and ``zero`` totals (from negative or zero quantities), then positive
+    totals split at the edges of ``ORDER_BAND_EDGES``, then ``1000_and_over``; a total that
+    is not a number is ``undefined``.
+    """
+    per = history_job(spark, folder).per_order_parts.withColumn("t", parts_value("total"))
+    band = F.when(F.isnan("t"), F.lit("undefined")).when(F.col("t") < 0, F.lit("negative")).when(
+        F.col("t") == 0, F.lit("zero")
+    )
+    for edge, name in ORDER_BAND_EDGES:
+        band = band.when(F.col("t") < edge, F.lit(name))
+    band = band.otherwise(F.lit("1000_and_over"))
+    return per.groupBy("order_date", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("orders"), *merge_parts("total")
+    ).select("order_date", "band", "orders", parts_value("total").alias("revenue"))

@@ -197,3 +197,15 @@ SELECT c.cohort_month, cm.month,
     count(*) / any_value(s.cohort_customers) AS retention
 FROM cm JOIN cohorts c USING (customer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
 GROUP BY c.cohort_month, cm.month""")
+
+ORDER_VALUE_BANDS_SQL = _q(f"""
+, banded AS (
+    SELECT *, {s.parts_value('total')} AS t FROM per_order_parts
+)
+SELECT order_date, band, orders, {s.parts_value('total')} AS revenue FROM (
+    SELECT order_date,
+        CASE WHEN isnan(t) THEN 'undefined' WHEN t < 0 THEN 'negative' WHEN t = 0 THEN 'zero'
+             WHEN t < 100 THEN 'under_100' WHEN t < 1000 THEN '100_to_1000' ELSE '1000_and_over' END AS band,
+        count(*) AS orders, {s.merge_parts('total')}
+    FROM banded GROUP BY 1, 2
+)""")
