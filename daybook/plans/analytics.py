@@ -378,3 +378,17 @@ def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
     return per.groupBy("order_date", band.alias("band")).agg(
         F.count(F.lit(1)).alias("orders"), *merge_parts("total")
     ).select("order_date", "band", "orders", parts_value("total").alias("revenue"))
+
+
+def shop_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order date and shop: revenue of completed lines that arrived in the shop's files,
+    and its share of the day's revenue (unrounded; null when the day's revenue is zero)."""
+    lines = history_job(spark, folder).completed_lines.withColumn("shop", F.substring_index("src_file", "/", 1))
+    per_shop = lines.groupBy("order_date", "shop").agg(*sum_parts(F.col("amount"), F.col("amount_exact"), "total"))
+    per_day = per_shop.groupBy("order_date").agg(*merge_parts("total")).select(
+        "order_date", parts_value("total").alias("day_revenue")
+    )
+    return per_shop.select("order_date", "shop", parts_value("total").alias("revenue")).join(per_day, "order_date").select(
+        "order_date", "shop", "revenue",
+        F.when(F.col("day_revenue") != 0, F.col("revenue") / F.col("day_revenue")).alias("share"),
+    )

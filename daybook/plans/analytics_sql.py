@@ -209,3 +209,16 @@ SELECT order_date, band, orders, {s.parts_value('total')} AS revenue FROM (
         count(*) AS orders, {s.merge_parts('total')}
     FROM banded GROUP BY 1, 2
 )""")
+
+SHOP_REVENUE_SHARE_SQL = _q(f"""
+, per_shop AS (
+    SELECT order_date, split_part(src_file, '/', 1) AS shop, {s.sum_parts('amount', 'amount_exact', 'total')}
+    FROM completed_lines GROUP BY 1, 2
+),
+per_day AS (
+    SELECT order_date, {s.parts_value('total')} AS day_revenue
+    FROM (SELECT order_date, {s.merge_parts('total')} FROM per_shop GROUP BY order_date)
+)
+SELECT p.order_date, p.shop, {s.parts_value('total')} AS revenue,
+    CASE WHEN d.day_revenue <> 0 THEN {s.parts_value('total')} / d.day_revenue END AS share
+FROM per_shop p JOIN per_day d USING (order_date)""")
