@@ -33,4 +33,5 @@ def heavy_hitters(df: DataFrame, key: str, support: float) -> DataFrame:
     rows = df.where(F.col(key).isNotNull())
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("total"))
+    # ``total`` is a single-row aggregate attached to each key's count.
     return counts.crossJoin(total).where(F.col("n") >= F.lit(support) * F.col("total")).select(key, "n")

@@ -208,6 +208,7 @@ def heaviest_orders(spark: SparkSession, folder: str, top: int = 20) -> DataFram
     total = counts.agg(F.sum("lines").alias("total"))
     best = counts.orderBy(F.col("lines").desc(), F.col("order_id")).limit(top)
     place = F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("order_id")))
+    # ``total`` is a single-row aggregate: the product adds one column to the top rows.
     return best.crossJoin(total).select(
         place.cast("int").alias("place"), "order_id", "lines", (F.col("lines") / F.col("total")).alias("share")
     )
