@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one bucket holds on average.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 20_000
 
 
 def buckets_for(rows: int) -> int:
