@@ -29,11 +29,14 @@ from daybook.llm.word_hashes import mixed, shingle_hashes, shingle_sets, text_sl
 LIGHT_LIMIT = 12
 #: Shingles known as frequent to every task. They only set the order in which shingles are
 #: listed, rare ones first; any order gives the same links.
-FREQUENT_SHINGLES = 50_000
+FREQUENT_SHINGLES = 100_000
 #: A shingle is reported as frequent from so many times in one run of texts.
-FREQUENT_IN_RUN = 8
-#: Comparisons with a changing pivot before the remaining pairs are compared one by one.
-PIVOT_ROUNDS = 3
+FREQUENT_IN_RUN = 3
+#: Listed shingles that a pair must share to be compared; each set lists as many more for it.
+SHARED = 4
+#: Members of lists of this length are first compared with a pivot, which changes every round;
+#: pairs still apart after that, and those of shorter lists, are compared one by one.
+LONG_LIST, PIVOT_ROUNDS = 10, 3
 
 
 def overlap_needed(a: int, b: int, percent: int) -> int:
@@ -60,13 +63,17 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[often])], ["shingle", "n"])
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").collect()
-    return np.array([row.shingle for row in reversed(top)], dtype=np.int64).view(np.uint64)
+    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow()
+    return top["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
 
 def _listed(found: np.ndarray, order: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The set's first shingles, rare ones first: linked sets always share one of them."""
-    length = len(found) - -(-percent * len(found) // 100) + 1
+    """The set's first shingles, rare ones first.
+
+    A set lists all but as many shingles as a link needs to share, and SHARED more. So linked sets
+    have at least SHARED listed shingles in common, or all that they share if that is fewer.
+    """
+    length = len(found) - -(-percent * len(found) // 100) + SHARED
     if not len(order):
         return found[:length]
     place = np.minimum(np.searchsorted(order, found), len(order) - 1)
@@ -101,21 +108,21 @@ def shingled(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "listed", "small"])
 
     schema = "doc_id long, n_shingles long, digest binary, listed array<long>, small array<long>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sets, schema)
+    return docs.select("doc_id", "text").mapInArrow(sets, schema)
 
 
 def light_boundary(sets: DataFrame, percent: int) -> int:
     """The size up to which enumerating subsets costs less than scanning inverted lists.
 
     The cost of a subset is one row; that of a listed shingle is the length of its list, as every
-    member is compared. Both are summed over all sets of up to LIGHT_LIMIT shingles.
+    member is compared. ``sets`` are all those of up to LIGHT_LIMIT shingles.
     """
-    listed = sets.where(f"n_shingles <= {LIGHT_LIMIT}").select("n_shingles", F.explode("listed").alias("shingle"))
+    listed = sets.select("n_shingles", F.explode("listed").alias("shingle"))
     by_size = listed.groupBy("shingle", "n_shingles").agg(F.count("*").alias("n"))
     lengths = by_size.groupBy("shingle").agg(F.sum("n").alias("length"))
     scans = by_size.join(lengths, "shingle").groupBy("n_shingles").agg(F.sum(F.col("n") * F.col("length")).alias("cost"))
     scan = {row.n_shingles: row.cost for row in scans.collect()}
-    many = {row.n_shingles: row.n for row in sets.where(f"n_shingles <= {LIGHT_LIMIT}").groupBy("n_shingles").agg(F.count("*").alias("n")).collect()}
+    many = {row.n_shingles: row.n for row in sets.groupBy("n_shingles").agg(F.count("*").alias("n")).collect()}
     saving, best, boundary = 0, 0, 0
     for size in range(1, LIGHT_LIMIT + 1):
         subsets = sum(
@@ -156,19 +163,32 @@ def light_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def inverted_lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Members of every shingle's list that has two or more, with the shingles left behind it."""
+    """Members of every shingle's list that has two or more."""
     least = percent * boundary // 100
     postings = sets.where(f"n_shingles > {least}").select(
-        F.posexplode("listed").alias("place", "shingle"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n")
+        F.explode("listed").alias("shingle"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n")
     )
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1").select("shingle")
-    return postings.join(shared, "shingle").select("shingle", "doc", "n", (F.col("n") - F.col("place")).alias("left"))
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
+    return postings.join(shared, "shingle")
+
 
+def checked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough.
+
+    Only the texts of documents that occur in a pair are turned into sets and moved.
+    """
+    asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
 
-def checked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
-    first = contents.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
-    second = contents.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, upto in text_slices(batch["text"]):
+                found = [x.tobytes() for x in shingle_sets(batch["text"].slice(at, upto - at))]
+                columns = [batch["doc_id"].slice(at, upto - at), pa.array(found, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles"])
+
+    sets = docs.join(asked, "doc_id", "left_semi").mapInArrow(contents, "doc_id long, shingles binary")
+    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
+    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,43 +203,38 @@ def checked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 
 
 def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Joins ``links`` with those that the inverted lists lead to; every member's component."""
-    members = saved(lists.select("doc").distinct(), "members")
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, upto in text_slices(batch["text"]):
-                found = [x.tobytes() for x in shingle_sets(batch["text"].slice(at, upto - at))]
-                yield pa.RecordBatch.from_arrays([batch["doc"].slice(at, upto - at), pa.array(found, pa.binary())], ["doc", "shingles"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(members, "doc", "left_semi")
-    sets = saved(texts.mapInArrow(contents, "doc long, shingles binary"), "sets")
-
+    """Joins ``links`` with those that the inverted lists lead to; every linked id's component."""
     labels = connected_components(links)
     near = F.expr(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
-    enough = F.expr(f"{100 + percent} * least(left, other_left) >= {percent} * (n + other_n)")
-    member = {"doc": "", "n": "_n", "left": "_left", "component": "_component"}
+    needed = F.expr(f"least({SHARED}, ceil({percent} * greatest(n, other_n) / 100))")
+    member = {"doc": "", "n": "_n", "component": "_component"}
+    long_lists = saved(lists.where(F.col("length") >= LONG_LIST), "long-lists")
     for turn in range(PIVOT_ROUNDS + 1):
-        placed = lists.join(labels.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
+        own = lists if turn == PIVOT_ROUNDS else long_lists
+        placed = own.join(labels.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
             "component", F.coalesce("component", "doc")
         )
         open_lists = placed.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64(F.lit(turn), "doc").alias("h"), "doc", "n", "left", "component")).alias("pivot"),
+            F.min(F.struct(F.xxhash64(F.lit(turn), "doc").alias("h"), "doc", "n", "component")).alias("pivot"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         ).where("low < high")
         pivots = open_lists.select(
             *["shingle", F.col("pivot.doc").alias("other"), F.col("pivot.n").alias("other_n")],
-            *[F.col("pivot.left").alias("other_left"), F.col("pivot.component").alias("other_component")],
+            F.col("pivot.component").alias("other_component"),
         )
         apart = placed.join(pivots, "shingle").where("component != other_component")
         if turn == PIVOT_ROUNDS:
             # Whoever is still outside the pivot's component meets all members outside its own.
             others = placed.select("shingle", *[F.col(c).alias(f"other{x}") for c, x in member.items()])
             apart = apart.select(*placed.columns).join(others, "shingle").where("component != other_component")
-        pairs = apart.where(near & enough)
-        pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
-        found = saved(checked(pairs, sets, percent), "found")
+        pair = [F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")]
+        met = apart.where(near).groupBy(*pair).agg(F.count("*").alias("shared"), F.min(needed).alias("needed"))
+        pairs = met.where("shared >= needed").select("a", "b")
+        pairs = saved(pairs, "pairs")
+        if pairs.isEmpty():
+            continue
+        found = saved(checked(pairs, docs, percent), "found")
         if not found.isEmpty():
             tied = found.unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b")))
             labels = connected_components(tied)
@@ -234,19 +249,21 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     Rows that repeat a doc_id count as versions of one document, linked with one another. A row
     without doc_id keeps its size and has no component. An empty table gives no rows.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = saved(shingled(docs, frequent_shingles(docs), percent), "shingled")
     # Equal sets are one from here on, under the smallest of their ids.
     filled = sets.where("doc_id is not null and n_shingles > 0")
     smallest = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
     first = saved(smallest, "distinct")
-    single = saved(filled.join(first.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi"), "single")
-    boundary = light_boundary(single, percent)
-    links = light_links(single, boundary, percent)
-    lists = saved(inverted_lists(single, boundary, percent), "lists")
-    versions = filled.join(first, "digest").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    single = first.select(F.col("first").alias("doc_id"), "digest")
+    light = filled.where(f"n_shingles <= {LIGHT_LIMIT}").join(single, ["doc_id", "digest"], "left_semi")
+    boundary = light_boundary(light, percent)
+    links = light_links(light, boundary, percent)
+    lists = inverted_lists(filled, boundary, percent)
+    lists = saved(lists.join(single.select(F.col("doc_id").alias("doc")), "doc", "left_semi"), "lists")
     repeated = filled.groupBy("doc_id").agg(F.count_distinct("digest").alias("n")).where("n > 1").select("doc_id")
-    links = links.unionByName(versions.join(repeated, versions.a == repeated.doc_id, "left_semi"))
+    versions = filled.select("doc_id", "digest").join(repeated, "doc_id", "left_semi").join(first, "digest")
+    links = links.unionByName(versions.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     labels = heavy_components(lists, docs, links, percent)
     return (
         sets.select("doc_id", "n_shingles", "digest")
