@@ -6,7 +6,8 @@ Amounts are therefore carried twice: as the double ``quantity * unit_price`` and
 decimal product of the written numbers. Sums add the exact decimals (associative, so the
 same total comes out however rows are split), track infinities and NaN separately, and
 re-aggregate exactly (per order, then per day). Rounding to cents is half-to-even on the
-exact total. The rare finite amount outside the decimal range is summed as a double.
+exact total. The rare finite amount that the decimal would cut (more places than it holds) or
+that could make a sum overflow is summed as a double, so no amount is lost.
 """
 
 from __future__ import annotations
@@ -18,12 +19,22 @@ from daybook.functions.rounding import round_cents
 
 SUM_TYPE = "decimal(38,9)"
 _INF = float("inf")
+# Decimals may differ from the double product by its own rounding, not by cut digits.
+LEAST_LOSS = 1e-12
+# 10^14 amounts below this size still fit the sum type.
+LARGEST_EXACT = 1e15
 
 
 def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(_INF))
 
 
+def fitting(amount: Column, exact: Column) -> Column:
+    """The decimal as the sum type where it holds all of ``amount`` and is safe to add up; else null."""
+    lossless = F.abs(exact.cast("double") - amount) <= F.abs(amount) * F.lit(LEAST_LOSS)
+    return F.when(lossless & (F.abs(amount) < F.lit(LARGEST_EXACT)), exact.cast(SUM_TYPE))
+
+
 def exact_amount(qty_exact: Column, price_exact: Column) -> Column:
     """The exact product of two decimals, as the sum type."""
     return (qty_exact * price_exact).cast(SUM_TYPE)
@@ -32,6 +43,7 @@ def exact_amount(qty_exact: Column, price_exact: Column) -> Column:
 def sum_parts(amount: Column, exact: Column, prefix: str) -> list[Column]:
     """Aggregates for the partial sum of ``amount`` (columns named ``prefix_*``)."""
     finite = _finite(amount)
+    exact = fitting(amount, exact)
     return [
         F.try_sum(F.when(finite, exact)).alias(f"{prefix}_dec"),
         F.sum(F.when(finite & exact.isNull(), amount)).alias(f"{prefix}_rest"),

@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 # A calendar date, optionally followed by 'T' or a space, a time and an optional zone.
 DATE_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)?$"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)?\z"
 )
 
 # YYYY-MM-DD, 'T' or space, HH:MM:SS, optional fraction, optional 'Z' or +HH:MM / -HH:MM.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Optional sign, digits with an optional point (digits on at least one side), optional exponent.
-NUMBER_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 # Optional sign and 'inf' or 'infinity' in any case.
-INFINITY_PATTERN = r"(?i)^[+-]?inf(?:inity)?$"
+INFINITY_PATTERN = r"(?i)^[+-]?inf(?:inity)?\z"
 
 # A run date: four-digit year, one- or two-digit month and day, nothing else.
-RUN_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+RUN_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 
 def parse_iso_date(col: Column) -> Column:

@@ -7,6 +7,7 @@ SQL states the same rules without going through Spark. The dialect is DuckDB's.
 
 from __future__ import annotations
 
+from daybook.functions.exact import LARGEST_EXACT, LEAST_LOSS
 from daybook.functions.parse import DATE_PATTERN, INFINITY_PATTERN, NUMBER_PATTERN, TIMESTAMP_PATTERN
 from daybook.functions.text import NULL_TOKENS, WHITESPACE
 
@@ -72,8 +73,10 @@ def exact_number(col: str) -> str:
 def sum_parts(amount: str, exact: str, prefix: str) -> str:
     """Aggregates for an exact, order-independent sum, as in :mod:`daybook.functions.exact`."""
     finite = f"isfinite({amount})"
+    lossless = f"abs(CAST({exact} AS DOUBLE) - {amount}) <= abs({amount}) * {LEAST_LOSS!r}"
+    exact = f"(CASE WHEN {lossless} AND abs({amount}) < {LARGEST_EXACT!r} THEN CAST({exact} AS DECIMAL(38,9)) END)"
     return (
-        f"sum(CASE WHEN {finite} THEN CAST({exact} AS DECIMAL(38,9)) END) AS {prefix}_dec, "
+        f"sum(CASE WHEN {finite} THEN {exact} END) AS {prefix}_dec, "
         f"sum(CASE WHEN {finite} AND {exact} IS NULL THEN {amount} END) AS {prefix}_rest, "
         f"bool_or({amount} = CAST('inf' AS DOUBLE)) AS {prefix}_pinf, "
         f"bool_or({amount} = -CAST('inf' AS DOUBLE)) AS {prefix}_ninf, "

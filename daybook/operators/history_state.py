@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.exact import SUM_TYPE, parts_cents
+from daybook.functions.exact import SUM_TYPE, fitting, parts_cents
 from daybook.operators.dedup import version_rank_key
 from daybook.operators.validate import item_row_reason
 
@@ -69,7 +69,7 @@ def item_parts_per_run_date(clean_items: DataFrame) -> DataFrame:
     """Per (order id, run date): rule-passing item lines and the exact parts of their amounts."""
     items = clean_items.where(F.col("order_id").isNotNull() & item_row_reason().isNull())
     amount = F.col("quantity") * F.col("unit_price")
-    exact = (F.col("quantity_exact") * F.col("unit_price_exact")).cast(SUM_TYPE)
+    exact = fitting(amount, F.col("quantity_exact") * F.col("unit_price_exact"))
     finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
     return items.groupBy("order_id", "run_date").agg(
         F.count(F.lit(1)).alias("item_lines"),

@@ -74,18 +74,18 @@ def tag_items(
 ) -> DataFrame:
     """Item lines with ``rejection_reason`` and, for matched items, their order's status and date.
 
-    One left join serves every line. Lines that pass the row rules and carry an id join on
-    ``(order_id, 0)``; every other line is already decided (rejected by a row rule, or an
-    orphan for lack of an id) and joins on ``(order_id or '', hash of its line)``, a key no
-    valid order carries with a matching reason. That keeps the join a single pass over the
-    lines (no filtered branches that would each recompute the cleaned lines) and spreads the
-    id-less lines over all reducers instead of hashing them all to the null key's partition.
+    One left join serves every line. Lines that pass the row rules and carry an id join on the id
+    and an even tag made of it; every other line is already decided (rejected by a row rule, or an
+    orphan for lack of an id) and gets an odd tag made of its place, which no order has. That keeps
+    the join a single pass over the lines and spreads the lines without an id over all reducers.
+    The tag also makes both sides shuffle for this join alone, which is what lets adaptive
+    execution split a partition that holds one order's many lines.
     ``hot`` optionally lists order ids heavy enough to join by broadcast instead of shuffle.
     """
     orders = valid_keys.select(
         *scope,
         "order_id",
-        F.lit(0).cast("bigint").alias("_join_tag"),
+        _order_tag().alias("_join_tag"),
         F.col("status").alias("order_status"),
         F.col("order_date").alias("order_date"),
         F.lit(True).alias("order_found"),
@@ -94,7 +94,7 @@ def tag_items(
     staged = clean_items.withColumn(REASON, row_reason)
     joinable = F.col(REASON).isNull() & F.col("order_id").isNotNull()
     keyed = staged.withColumn(
-        "_join_tag", F.when(joinable, F.lit(0).cast("bigint")).otherwise(F.xxhash64("src_file", "line_no").bitwiseOR(F.lit(1)))
+        "_join_tag", F.when(joinable, _order_tag()).otherwise(F.xxhash64("src_file", "line_no").bitwiseOR(F.lit(1)))
     ).withColumn("_join_id", F.coalesce(F.col("order_id"), F.lit("")))
     right = orders.withColumnRenamed("order_id", "_join_id")
     matched = left_join_on_key(keyed, right, [*scope, "_join_id", "_join_tag"], _hot_keys(hot, scope))
@@ -102,8 +102,12 @@ def tag_items(
     return matched.withColumn(REASON, decided).drop("order_found", "_join_id", "_join_tag")
 
 
+def _order_tag() -> Column:
+    return F.shiftleft(F.xxhash64("order_id"), 1)
+
+
 def _hot_keys(hot: DataFrame | None, scope: tuple[str, ...]) -> DataFrame | None:
     """Hot order ids as join keys of lines that take part in the order lookup."""
     if hot is None:
         return None
-    return hot.select(*scope, F.col("order_id").alias("_join_id"), F.lit(0).cast("bigint").alias("_join_tag"))
+    return hot.select(*scope, F.col("order_id").alias("_join_id"), _order_tag().alias("_join_tag"))

@@ -14,8 +14,8 @@ from daybook.operators import clean, report
 from daybook.operators.dedup import LATEST_ORDER_COLUMNS
 from daybook.operators.validate import ORPHAN, REASON
 from daybook.plans.batch import Job, full_history_batch
-from daybook.plans.daily_job import REJECTED_ITEM_COLUMNS, REJECTED_ORDER_COLUMNS
-from daybook.session import configure
+from daybook.plans.daily_job import REJECTED_ITEM_COLUMNS, REJECTED_ORDER_COLUMNS, run_full_history_job
+from daybook.session import configure, work_dir
 from daybook.sources.landing import Landing, distinct_lines
 
 VALID_ITEM_COLUMNS = [c for c in REJECTED_ITEM_COLUMNS if c != REASON]
@@ -27,9 +27,16 @@ def history_job(spark: SparkSession, folder: str) -> Job:
     return Job(full_history_batch(Landing.load(spark, folder)))
 
 
-def full_history_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue of completed orders over every usable file: date, rounded revenue, orders."""
-    return history_job(spark, folder).daily.select("order_date", "total_revenue", "orders_count")
+def full_history_run(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Run the job over every usable file: daily revenue of completed orders.
+
+    Writes the revenue, the rejected orders and items, the files that failed the header check and
+    the quality report under ``output_dir``, replacing what an earlier run left there.
+    """
+    configure(spark)
+    out = output_dir or work_dir(spark, "full_history_run")
+    result = run_full_history_job(spark, Landing.load(spark, folder), out)
+    return result.daily_revenue.select("order_date", "total_revenue", "orders_count")
 
 
 def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,6 +164,9 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
+MART_SCHEMA = "total_revenue double, orders_count bigint, present boolean, order_date date"
+
+
 def revenue_mart_merge(
     spark: SparkSession, folder: str, output_dir: str | None = None, chunk_size: int = 31
 ) -> DataFrame:
@@ -194,15 +197,20 @@ def revenue_mart_merge(
         changed = rows.select(
             "total_revenue", "orders_count", (F.col("orders_count") > 0).alias("present"), "order_date"
         )
+        if applied:
+            # Days whose row stays the same keep their partition; the table is read before it is written.
+            stored = spark.read.schema(MART_SCHEMA).parquet(table_path)
+            work_dir(spark, "changed-days")
+            changed = changed.exceptAll(stored.select(*changed.columns)).checkpoint()
+        applied |= set(dates)
         write_parquet(changed, table_path, partition_by=["order_date"], dynamic=True)
         spark.createDataFrame([(d,) for d in dates], "run_date string").write.mode("append").parquet(log_path)
-    schema = "total_revenue double, orders_count bigint, present boolean, order_date date"
     try:
-        stored = spark.read.schema(schema).parquet(table_path)
+        stored = spark.read.schema(MART_SCHEMA).parquet(table_path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        stored = spark.createDataFrame([], schema)
+        stored = spark.createDataFrame([], MART_SCHEMA)
     return stored.where("present").select("order_date", "total_revenue", "orders_count")
 
 

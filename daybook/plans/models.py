@@ -72,42 +72,23 @@ def stg_order_items_model(item_lines: DataFrame, strict: bool = False) -> DataFr
     )
 
 
-# The mart, as the layered SQL a warehouse user would write over the two staged relations.
-MART_DAILY_REVENUE_SPARK_SQL = """
-WITH valid_orders AS (
-    SELECT order_id, customer_id, order_date, status, ingested_at
-    FROM {stg_orders}
-    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
-      AND order_date IS NOT NULL AND status IS NOT NULL
-),
-valid_items AS (
-    SELECT i.order_id, i.quantity, i.unit_price
-    FROM {stg_order_items} i LEFT SEMI JOIN valid_orders o ON i.order_id = o.order_id
-    WHERE i.quantity IS NOT NULL AND i.unit_price IS NOT NULL AND i.unit_price > 0
-),
-completed_orders AS (
-    SELECT order_id, order_date FROM valid_orders WHERE status = 'completed'
-),
-order_revenue AS (
-    SELECT o.order_date, i.order_id, SUM(i.quantity * i.unit_price) AS order_total
-    FROM valid_items i JOIN completed_orders o ON i.order_id = o.order_id
-    GROUP BY o.order_date, i.order_id
-)
-SELECT order_date,
-       CAST(SUM(order_total) AS DECIMAL(38,4)) AS total_revenue,
-       COUNT(*) AS orders_count
-FROM order_revenue
-GROUP BY order_date
-"""
-
-
-def mart_daily_revenue_model(spark: SparkSession, stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
+def mart_daily_revenue_model(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
     """Exact unrounded revenue and completed orders per order date from the staged relations.
 
-    Orders are unique per id after staging, so the count per day after the per-order sum is
-    the distinct order count.
+    Items are summed per order id first, so the join moves one row per order, however many lines
+    an order has. Orders are unique per id after staging, so rows per day are distinct orders.
     """
-    return spark.sql(MART_DAILY_REVENUE_SPARK_SQL, stg_orders=stg_orders, stg_order_items=stg_order_items)
+    totals = (
+        stg_order_items.where("quantity IS NOT NULL AND unit_price > 0")
+        .groupBy("order_id")
+        .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("order_total"))
+    )
+    completed = stg_orders.where("status = 'completed'").dropna(subset=["order_id", "customer_id", "order_date"])
+    return (
+        completed.join(totals, "order_id")
+        .groupBy("order_date")
+        .agg(F.sum("order_total").cast("decimal(38,4)").alias("total_revenue"), F.count("*").alias("orders_count"))
+    )
 
 
 def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +112,7 @@ def stg_order_items(spark: SparkSession, folder: str, strict: bool = False) -> D
 def mart_daily_revenue(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The revenue mart computed from the staged relations."""
     orders, items = _lines(spark, folder)
-    return mart_daily_revenue_model(spark, stg_orders_model(orders, strict), stg_order_items_model(items, strict))
+    return mart_daily_revenue_model(stg_orders_model(orders, strict), stg_order_items_model(items, strict))
 
 
 def staging_and_mart_build(
@@ -226,7 +207,7 @@ def job_model_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "order_date", F.col("total_revenue").alias("job_revenue"), F.col("orders_count").alias("job_orders")
     )
     orders, items = _lines(spark, folder)
-    mart = mart_daily_revenue_model(spark, stg_orders_model(orders), stg_order_items_model(items)).select(
+    mart = mart_daily_revenue_model(stg_orders_model(orders), stg_order_items_model(items)).select(
         "order_date", F.col("total_revenue").alias("model_revenue"), F.col("orders_count").alias("model_orders")
     )
     both = job.join(mart, "order_date", "full")

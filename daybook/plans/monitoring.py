@@ -16,8 +16,7 @@ from daybook.plans.history import history_job
 from daybook.session import configure
 from daybook.sources.landing import Landing, distinct_lines, shop_of
 
-# Days of history the forecast learns from, and days it looks ahead.
-FORECAST_HISTORY_DAYS = 182
+# Days the forecast looks ahead.
 FORECAST_HORIZON_DAYS = 28
 
 
@@ -40,10 +39,10 @@ def _features(df: DataFrame) -> DataFrame:
     )
 
 
-def fit_forecast(series: DataFrame, history_days: int = FORECAST_HISTORY_DAYS):
-    """Fit revenue ~ trend + weekday on the last ``history_days`` days of ``series``."""
+def fit_forecast(series: DataFrame, history_days: int | None = None):
+    """Fit revenue ~ trend + weekday on all of ``series``, or on its last ``history_days`` days."""
     last = series.agg(F.max("order_date")).first()[0]
-    recent = series.where(F.col("order_date") > F.date_sub(F.lit(last), history_days))
+    recent = series if history_days is None else series.where(F.col("order_date") > F.date_sub(F.lit(last), history_days))
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], dropLast=True),
         VectorAssembler(inputCols=["t", "weekday_vec"], outputCol="features"),
@@ -64,12 +63,12 @@ def forecast_days(spark: SparkSession, model, after, horizon: int) -> DataFrame:
 
 
 def daily_revenue_forecast(
-    spark: SparkSession, folder: str, horizon: int = FORECAST_HORIZON_DAYS, history_days: int = FORECAST_HISTORY_DAYS
+    spark: SparkSession, folder: str, horizon: int = FORECAST_HORIZON_DAYS, history_days: int | None = None
 ) -> DataFrame:
     """Forecast each of the next ``horizon`` days' revenue from the recent daily pattern.
 
     A linear model of revenue on a trend and the day of the week, learned with Spark ML from
-    the last ``history_days`` days of the full-history daily revenue (days without revenue
+    the full-history daily revenue, or its last ``history_days`` days (days without revenue
     counting as zero).
     """
     series = complete_daily_series(history_job(spark, folder).daily)
