@@ -7,8 +7,9 @@ linked, without any further check. For larger (heavy) sets that would be too man
 inverted lists are scanned and pairs are checked on the whole sets. A cost measured on the table
 itself decides up to which size sets are light.
 
-Nothing lists all pairs of a group of near copies. Members of a list are compared with one pivot
-at a time; only pairs that no chain of links has joined by then are compared one by one.
+Nothing lists all pairs of a group of near copies. Members of a list are first compared with one
+pivot, the text that most others resemble; only pairs that no chain of links has joined by then are
+compared one by one, and only if the places of their common shingles leave room for a link.
 """
 
 from __future__ import annotations
@@ -34,9 +35,8 @@ FREQUENT_SHINGLES = 100_000
 FREQUENT_IN_RUN = 3
 #: Listed shingles that a pair must share to be compared; each set lists as many more for it.
 SHARED = 4
-#: Members of lists of this length are first compared with a pivot, which changes every round;
-#: pairs still apart after that, and those of shorter lists, are compared one by one.
-LONG_LIST, PIVOT_ROUNDS = 10, 3
+#: Rounds in which members of a list are compared with one pivot, another one each time.
+PIVOT_ROUNDS = 2
 
 
 def overlap_needed(a: int, b: int, percent: int) -> int:
@@ -67,22 +67,22 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return top["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
 
-def _listed(found: np.ndarray, order: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The set's first shingles, rare ones first.
+def _listed(found: np.ndarray, order: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The set's first shingles, rare ones first, and how many rare ones the whole set has.
 
     A set lists all but as many shingles as a link needs to share, and SHARED more. So linked sets
     have at least SHARED listed shingles in common, or all that they share if that is fewer.
     """
     length = len(found) - -(-percent * len(found) // 100) + SHARED
     if not len(order):
-        return found[:length]
+        return found[:length], len(found)
     place = np.minimum(np.searchsorted(order, found), len(order) - 1)
     often = order[place] == found
     rare = found[~often]
     if len(rare) >= length:
-        return rare[:length]
+        return rare[:length], len(rare)
     common = found[often]
-    return np.concatenate([rare, common[np.argsort(ranks[place[often]])]])[:length]
+    return np.concatenate([rare, common[np.argsort(ranks[place[often]])]])[:length], len(rare)
 
 
 def shingled(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
@@ -95,7 +95,7 @@ def shingled(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
         for batch in batches:
             for at, upto in text_slices(batch["text"]):
                 found = shingle_sets(batch["text"].slice(at, upto - at))
-                listed = [_listed(x, known, ranks, percent) if len(x) else x for x in found]
+                listed, rare = zip(*[_listed(x, known, ranks, percent) for x in found], strict=True)
                 places = np.concatenate([[0], np.cumsum([len(x) for x in listed])]).astype(np.int32)
                 flat = np.concatenate(listed).view(np.int64)
                 digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in found]
@@ -103,11 +103,11 @@ def shingled(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
                 columns = [
                     *[batch["doc_id"].slice(at, upto - at), pa.array([len(x) for x in found], pa.int64())],
                     *[pa.array(digests, pa.binary()), pa.ListArray.from_arrays(places, flat)],
-                    pa.array(small, pa.list_(pa.int64())),
+                    *[pa.array(small, pa.list_(pa.int64())), pa.array(rare, pa.int64())],
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "listed", "small"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "listed", "small", "rare"])
 
-    schema = "doc_id long, n_shingles long, digest binary, listed array<long>, small array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, listed array<long>, small array<long>, rare long"
     return docs.select("doc_id", "text").mapInArrow(sets, schema)
 
 
@@ -163,10 +163,10 @@ def light_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def inverted_lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Members of every shingle's list that has two or more."""
+    """Members of every shingle's list that has two or more, with the shingle's place in their order."""
     least = percent * boundary // 100
     postings = sets.where(f"n_shingles > {least}").select(
-        F.explode("listed").alias("shingle"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n")
+        F.posexplode("listed").alias("place", "shingle"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "rare"
     )
     shared = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
     return postings.join(shared, "shingle")
@@ -203,37 +203,51 @@ def checked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Joins ``links`` with those that the inverted lists lead to; every linked id's component."""
+    """Joins ``links`` with those that the inverted lists lead to; every linked id's component.
+
+    Two sets that need to share ``needed`` shingles have the first SHARED of these in common before
+    only needed - SHARED are left in either order. Shingles at later places do not count.
+    """
     labels = connected_components(links)
-    near = F.expr(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
-    needed = F.expr(f"least({SHARED}, ceil({percent} * greatest(n, other_n) / 100))")
-    member = {"doc": "", "n": "_n", "component": "_component"}
-    long_lists = saved(lists.where(F.col("length") >= LONG_LIST), "long-lists")
+    needed = f"ceil({percent} * (n + other_n) / {100 + percent})"
+    near = F.expr(
+        f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+        f" and place < n - {needed} + {SHARED} and other_place < other_n - {needed} + {SHARED}"
+    )
+    members = ["doc", "n", "place", "component"]
+    compared = None
     for turn in range(PIVOT_ROUNDS + 1):
-        own = lists if turn == PIVOT_ROUNDS else long_lists
-        placed = own.join(labels.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
+        placed = lists.join(labels.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
             "component", F.coalesce("component", "doc")
         )
+        # A text with few rare shingles of its own is the one that its copies were made from.
+        first = F.col("rare") / F.col("n") if turn == 0 else F.lit(0.0)
         open_lists = placed.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64(F.lit(turn), "doc").alias("h"), "doc", "n", "component")).alias("pivot"),
+            F.min(F.struct(first.alias("own"), F.xxhash64(F.lit(turn), "doc").alias("h"), *members)).alias("pivot"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-        ).where("low < high")
-        pivots = open_lists.select(
-            *["shingle", F.col("pivot.doc").alias("other"), F.col("pivot.n").alias("other_n")],
-            F.col("pivot.component").alias("other_component"),
         )
+        pivots = open_lists.where("low < high").select("shingle", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in members])
         apart = placed.join(pivots, "shingle").where("component != other_component")
         if turn == PIVOT_ROUNDS:
-            # Whoever is still outside the pivot's component meets all members outside its own.
-            others = placed.select("shingle", *[F.col(c).alias(f"other{x}") for c, x in member.items()])
-            apart = apart.select(*placed.columns).join(others, "shingle").where("component != other_component")
-        pair = [F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")]
-        met = apart.where(near).groupBy(*pair).agg(F.count("*").alias("shared"), F.min(needed).alias("needed"))
-        pairs = met.where("shared >= needed").select("a", "b")
+            # Whoever is still outside the pivot's component meets all members outside its own; two
+            # that are both outside meet once.
+            others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in members])
+            outside = apart.select(*placed.columns, F.col("other_component").alias("pivot_component"))
+            apart = outside.join(others, "shingle").where(
+                "component != other_component and (other_component = pivot_component or doc < other_doc)"
+            )
+        pair = [F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")]
+        met = apart.where(near).groupBy(*pair).agg(
+            F.count("*").alias("shared"), F.min(F.expr(f"least({SHARED}, {needed})")).alias("least_shared")
+        )
+        pairs = met.where("shared >= least_shared").select("a", "b")
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = saved(pairs, "pairs")
         if pairs.isEmpty():
             continue
+        compared = pairs if compared is None else compared.unionByName(pairs)
         found = saved(checked(pairs, docs, percent), "found")
         if not found.isEmpty():
             tied = found.unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b")))
