@@ -267,14 +267,13 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = saved(shingled(docs, frequent_shingles(docs), percent), "shingled")
     # Equal sets are one from here on, under the smallest of their ids.
     filled = sets.where("doc_id is not null and n_shingles > 0")
-    smallest = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    first = saved(smallest, "distinct")
-    single = first.select(F.col("first").alias("doc_id"), "digest")
-    light = filled.where(f"n_shingles <= {LIGHT_LIMIT}").join(single, ["doc_id", "digest"], "left_semi")
+    smallest = F.min(F.struct("doc_id", "n_shingles", "rare", "listed", "small"))
+    single = saved(filled.groupBy("digest").agg(smallest.alias("of")).select("digest", "of.*"), "distinct")
+    first = single.select("digest", F.col("doc_id").alias("first"))
+    light = single.where(f"n_shingles <= {LIGHT_LIMIT}")
     boundary = light_boundary(light, percent)
     links = light_links(light, boundary, percent)
-    lists = inverted_lists(filled, boundary, percent)
-    lists = saved(lists.join(single.select(F.col("doc_id").alias("doc")), "doc", "left_semi"), "lists")
+    lists = saved(inverted_lists(single, boundary, percent), "lists")
     repeated = filled.groupBy("doc_id").agg(F.count_distinct("digest").alias("n")).where("n > 1").select("doc_id")
     versions = filled.select("doc_id", "digest").join(repeated, "doc_id", "left_semi").join(first, "digest")
     links = links.unionByName(versions.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
