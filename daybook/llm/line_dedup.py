@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from daybook.llm.components import saved
+from daybook.llm.word_hashes import shingle_sets, text_slices
 
-#: Line hashes that may be sent to every executor; beyond that, pages and sites are joined by shuffle.
-MOST_BROADCAST_LINES = 500_000
+#: Hashes that may be sent to every executor; beyond that, pages and sites are joined by shuffle.
+MOST_BROADCAST_HASHES = 500_000
+#: Word shingles that stand for a page's text: those with the smallest hashes, so that copies agree.
+SAMPLED_SHINGLES = 16
 
 
 def _line_hash(line: Column) -> Column:
@@ -19,19 +26,64 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _distinct_pages(docs: DataFrame, site: str) -> DataFrame:
+    """Every distinct text of a site once: site, text_hash, its lines' hashes and its sampled shingles."""
+    text = F.col("text").cast("string")
+    lines = F.array_distinct(F.filter(F.transform(_lines(text), _line_hash), lambda h: h.isNotNull()))
+    pages = docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("text_hash"), lines.alias("lines"), text.alias("text"))
+    schema = StructType([f for f in pages.schema.fields if f.name != "text"]).add("shingles", ArrayType(LongType()))
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, shingles = batch["text"], []
+            for at, upto in text_slices(texts):
+                shingles += [s[:SAMPLED_SHINGLES].view("i8") for s in shingle_sets(texts.slice(at, upto - at))]
+            columns = [batch["site"], batch["text_hash"], batch["lines"], pa.array(shingles, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return pages.mapInArrow(sample, schema).dropDuplicates(["site", "text_hash"])
+
+
+def _frequent(pages: DataFrame, hashes: str, ratio: float, least_pages: int) -> DataFrame:
+    """Per site, the hashes on more than ``ratio`` of its pages and on ``least_pages`` or, if it has fewer, on all."""
+    counts = pages.select("site", F.explode(hashes).alias("hash")).groupBy("site", "hash").agg(F.count("*").alias("n"))
+    totals = saved(pages.groupBy(F.col("site").alias("of_site")).agg(F.count("*").alias("pages")), "site-pages")
+    if totals.count() <= MOST_BROADCAST_HASHES:
+        totals = F.broadcast(totals)
+    often = counts.where("n > 1").join(totals, F.col("site").eqNullSafe(F.col("of_site")))
+    often = often.where((F.col("n") > ratio * F.col("pages")) & (F.col("n") >= F.least(F.lit(least_pages), F.col("pages"))))
+    return often.groupBy("site").agg(F.sort_array(F.collect_list("hash")).alias("frequent"))
+
+
+def _with_frequent(rows: DataFrame, site: str, found: DataFrame, name: str) -> DataFrame:
+    """Adds each row's site's frequent hashes as ``name``; null for a site without any."""
+    found = saved(found, "frequent").select(F.col("site").alias("_frequent_site"), F.col("frequent").alias(name))
+    total = found.agg(F.sum(F.size(name) + 1)).head()[0] or 0
+    if total <= MOST_BROADCAST_HASHES:
+        found = F.broadcast(found)
+    return rows.join(found, F.col(site).eqNullSafe(F.col("_frequent_site")), "left").drop("_frequent_site")
+
+
 def boilerplate_lines(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5, site: str = "source") -> DataFrame:
     """Each site's boilerplate: lines on more than ``ratio`` of its pages and on ``least_pages`` or more.
 
-    Returns one row per site: site and lines, an array of hashes. A line counts once a page, without
-    the white space around it; blank lines are never boilerplate. Pages hold a limited number of
-    lines on average, so a site has at most that number divided by ``ratio``.
+    Returns one row per site: site and frequent, an array of line hashes. In a site with fewer than
+    ``least_pages`` pages, a line must be on all of them, and on two at least. A line counts once a
+    page, without the white space around it; blank lines are never boilerplate.
+
+    Repetition shows only between pages that differ otherwise. So each distinct text of a site
+    counts once, and pages of which half the text or more recurs on other pages, such as near
+    copies of one document, do not count at all: neither makes a document's own lines boilerplate.
+
+    Pages hold a limited number of lines on average, so a site has at most that number divided by
+    ``ratio``.
     """
-    pages = docs.select(F.col(site).alias("site"), F.col("text").cast("string").alias("text"))
-    hashes = F.array_distinct(F.filter(F.transform(_lines(F.col("text")), _line_hash), lambda h: h.isNotNull()))
-    counts = pages.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-    totals = pages.groupBy(F.col("site").alias("of_site")).agg(F.count("*").alias("pages"))
-    often = counts.where(F.col("n") >= least_pages).join(totals, F.col("site").eqNullSafe(F.col("of_site")))
-    return often.where(F.col("n") > ratio * F.col("pages")).groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    pages = saved(_distinct_pages(docs, site), "pages")
+    # Half the ratio, as edits break some of the shingles that near copies share.
+    recurring = _with_frequent(pages, "site", _frequent(pages, "shingles", ratio / 2, 2), "recurring")
+    known = F.size(F.filter("shingles", lambda s: F.array_contains("recurring", s)))
+    own = F.col("recurring").isNull() | (F.size("shingles") == 0) | (2 * known < F.size("shingles"))
+    return _frequent(recurring.where(own).select("site", "lines"), "lines", ratio, least_pages)
 
 
 def without_boilerplate(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5, site: str = "source") -> DataFrame:
@@ -41,17 +93,13 @@ def without_boilerplate(docs: DataFrame, ratio: float = 0.1, least_pages: int =
     becomes empty, and pages without a site count as one site. An existing column of the name
     lines_dropped is replaced.
     """
-    found = saved(boilerplate_lines(docs, ratio, least_pages, site), "boilerplate")
-    found = found.select(F.col("site").alias("_boilerplate_site"), F.col("lines").alias("_boilerplate"))
-    total = found.agg(F.sum(F.size("_boilerplate") + 1)).head()[0] or 0
-    if total <= MOST_BROADCAST_LINES:
-        found = F.broadcast(found)
+    found = boilerplate_lines(docs, ratio, least_pages, site)
     lines = _lines(F.col("text").cast("string"))
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_hash(line)), F.lit(False)))
-    joined = docs.drop("lines_dropped").join(found, F.col(site).eqNullSafe(F.col("_boilerplate_site")), "left")
     return (
-        joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
+        _with_frequent(docs.drop("lines_dropped"), site, found, "_boilerplate")
+        .withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
         .withColumn("lines_dropped", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
         .withColumn("text", F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_boilerplate_site", "_boilerplate", "_kept")
+        .drop("_boilerplate", "_kept")
     )
