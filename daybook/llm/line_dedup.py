@@ -64,7 +64,7 @@ def _with_frequent(rows: DataFrame, site: str, found: DataFrame, name: str) -> D
     return rows.join(found, F.col(site).eqNullSafe(F.col("_frequent_site")), "left").drop("_frequent_site")
 
 
-def boilerplate_lines(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5, site: str = "source") -> DataFrame:
+def boilerplate_lines(docs: DataFrame, ratio: float = 0.001, least_pages: int = 3, site: str = "source") -> DataFrame:
     """Each site's boilerplate: lines on more than ``ratio`` of its pages and on ``least_pages`` or more.
 
     Returns one row per site: site and frequent, an array of line hashes. In a site with fewer than
@@ -86,7 +86,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5,
     return _frequent(recurring.where(own).select("site", "lines"), "lines", ratio, least_pages)
 
 
-def without_boilerplate(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5, site: str = "source") -> DataFrame:
+def without_boilerplate(docs: DataFrame, ratio: float = 0.001, least_pages: int = 3, site: str = "source") -> DataFrame:
     """Drops every site's boilerplate lines from its pages and adds ``lines_dropped``.
 
     All rows and their other columns stay. A null text stays null, a page made of boilerplate alone
