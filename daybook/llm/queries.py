@@ -13,6 +13,7 @@ from daybook.llm.likelihood import pseudo_likelihood, train
 from daybook.llm.line_dedup import without_boilerplate
 from daybook.llm.ngram_join import similar_documents
 from daybook.llm.packing import ids_crc32, packed
+from daybook.llm.sentence_pieces import decoded_pieces, encoded_pieces, read_model
 from daybook.llm.sharding import interleaved_shards
 from daybook.llm.top_k import nearest_vectors, whole_vectors
 from daybook.llm.toxicity import fit_toxicity, toxicity
@@ -106,3 +107,13 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document's wording is under a network trained on all documents."""
     docs = _table(spark, sf_dir, "documents")
     return pseudo_likelihood(docs.select("doc_id", "text"), train(docs)).select("doc_id", "likelihood.*")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded as sentence pieces and decoded again, as digests of both."""
+    model = read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = decoded_pieces(encoded_pieces(_table(spark, sf_dir, "documents"), model), model)
+    return pieces.select(
+        *["doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens")],
+        *[F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")],
+    )
