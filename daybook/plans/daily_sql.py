@@ -40,9 +40,9 @@ BACKFILL_RUNS_SQL = f"""WITH {_REQUESTED_RUNS_CTES}
 SELECT run_date, order_date, total_revenue, orders_count FROM daily"""
 
 _DEFAULT_RUN_DATE = """(SELECT d.run_date FROM ok_run_dates d
-    LEFT JOIN (SELECT run_date, count(*) AS n FROM order_item_rows GROUP BY run_date) c
+    LEFT JOIN (SELECT run_date, count(DISTINCT (src_file, line_no)) AS n FROM order_item_rows GROUP BY run_date) c
     USING (run_date)
-    ORDER BY coalesce(c.n, 0) DESC, d.run_date DESC LIMIT 1)"""
+    ORDER BY coalesce(c.n, 0) DESC, d.run_date LIMIT 1)"""
 
 DAILY_RUN_SQL = f"""WITH {RUN_CHECK_CTES},
 {job_ctes("run_date = " + _DEFAULT_RUN_DATE)}

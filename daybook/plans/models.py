@@ -128,7 +128,7 @@ def staging_and_mart_build(
     write_parquet(stg_orders_model(orders, strict), f"{out}/stg_orders")
     write_parquet(stg_order_items_model(items, strict), f"{out}/stg_order_items")
     mart = mart_daily_revenue_model(
-        spark, spark.read.parquet(f"{out}/stg_orders"), spark.read.parquet(f"{out}/stg_order_items")
+        spark.read.parquet(f"{out}/stg_orders"), spark.read.parquet(f"{out}/stg_order_items")
     )
     write_parquet(mart, f"{out}/mart_daily_revenue")
     return spark.read.parquet(f"{out}/mart_daily_revenue")
