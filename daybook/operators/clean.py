@@ -9,7 +9,7 @@ a narrow projection that fuses into the scan's code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.parse import parse_exact_number, parse_iso_date, parse_iso_timestamp, parse_number
@@ -21,6 +21,17 @@ def _text(name: str):
     return clean_text(F.col(name))
 
 
+#: A map of a file's further columns, which lines read from CSV files carry along.
+EXTRA = "extra"
+
+
+def _carried(rows: DataFrame) -> list[Column]:
+    """The further columns with the text rule applied to each, if the lines have any."""
+    if EXTRA not in rows.columns:
+        return []
+    return [F.transform_values(EXTRA, lambda _, text: clean_text(text)).alias(EXTRA)]
+
+
 CLEAN_ORDER_COLUMNS = [
     "src_file", "line_no", "run_date", "order_id", "customer_id", "order_date",
     "status", "ingested_at", "channel", "note",
@@ -44,6 +55,7 @@ def clean_orders(rows: DataFrame) -> DataFrame:
         "line_no",
         "run_date",
         *[_text(c).alias(c) for c in ("order_id", "customer_id", "order_date", "status", "ingested_at", "channel", "note")],
+        *_carried(rows),
     )
     return text.select(
         "src_file",
@@ -56,6 +68,7 @@ def clean_orders(rows: DataFrame) -> DataFrame:
         parse_iso_timestamp(F.col("ingested_at")).alias("ingested_at"),
         "channel",
         "note",
+        *[c for c in text.columns if c == EXTRA],
     )
 
 
@@ -73,6 +86,7 @@ def clean_items(rows: DataFrame) -> DataFrame:
         "line_no",
         "run_date",
         *[_text(c).alias(c) for c in ("item_id", "order_id", "product_id", "quantity", "unit_price", "ingested_at")],
+        *_carried(rows),
     )
     return text.select(
         "src_file",
@@ -86,4 +100,5 @@ def clean_items(rows: DataFrame) -> DataFrame:
         parse_iso_timestamp(F.col("ingested_at")).alias("ingested_at"),
         parse_exact_number(F.col("quantity")).alias("quantity_exact"),
         parse_exact_number(F.col("unit_price")).alias("unit_price_exact"),
+        *[c for c in text.columns if c == EXTRA],
     )

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.clean import EXTRA
+
 
 def version_rank_key(ts: Column) -> Column:
     """A struct that sorts the winning version first: newest time, nulls last, earliest line."""
@@ -50,10 +52,11 @@ def latest_order_versions(clean_orders: DataFrame, scope: tuple[str, ...] = ())
     """The current version of every order id (null ids as one group) with its line count.
 
     ``scope`` names columns that split the lines into independent batches (for example
-    ``run_date`` to run every daily batch at once); the run date itself is always carried.
+    ``run_date`` to run every daily batch at once); the run date itself is always carried, and
+    so are further columns read from CSV files.
     """
     payload = [c for c in ["src_file", "line_no", "run_date", "customer_id", "order_date", "status",
-                           "ingested_at", "channel", "note"] if c not in scope]
+                           "ingested_at", "channel", "note", EXTRA] if c not in scope and c in clean_orders.columns]
     return latest_versions(clean_orders, [*scope, "order_id"], payload)
 
 

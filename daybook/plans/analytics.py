@@ -193,7 +193,7 @@ def completed_orders_without_items(spark: SparkSession, folder: str) -> DataFram
     """Completed valid orders with no valid item, and how many item lines they did receive."""
     job = history_job(spark, folder)
     completed = job.valid_keys.where(F.col("status") == "completed").select("order_id", "order_date")
-    valid_ids = job.valid_items.where(F.col("order_id").isNotNull()).select("order_id")
+    valid_ids = job.valid_items.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     lonely = completed.join(valid_ids, "order_id", "left_anti")
     received = job.tagged_items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_lines"),
@@ -322,11 +322,12 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     first_seen = job.clean_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min("run_date").alias("first")
     )
-    items = job.clean_items.select("run_date", "order_id").join(first_seen, "order_id", "left")
+    # Lines are counted per order and run date before the join, so a standing order is a few rows there.
+    items = job.clean_items.groupBy("run_date", "order_id").agg(F.count(F.lit(1)).alias("n")).join(first_seen, "order_id", "left")
     item_counts = items.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("first").isNotNull() & (F.col("run_date") > F.col("first"))).alias("late_lines"),
-        F.count_if(F.col("first").isNotNull() & (F.col("run_date") < F.col("first"))).alias("early_lines"),
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("run_date") > F.col("first"), F.col("n")).otherwise(0)).alias("late_lines"),
+        F.sum(F.when(F.col("run_date") < F.col("first"), F.col("n")).otherwise(0)).alias("early_lines"),
     ).withColumn("line_table", F.lit("order_items"))
     cols = ["run_date", "line_table", "lines", "late_lines", "early_lines"]
     return orders.select(*cols).unionByName(item_counts.select(*cols))

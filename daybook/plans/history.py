@@ -68,15 +68,19 @@ def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
     """Orphaned item lines with the cause: no id, a rejected order, or an order never seen."""
     job = history_job(spark, folder)
     rejected_ids = job.rejected_orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.lit(True).alias("order_rejected")
+        F.col("order_id").alias("key"), F.lit(True).alias("order_rejected")
+    )
+    # Lines without an id join on their own place, which no id looks like, and so do not all meet in one task.
+    place = F.concat(F.lit("\n"), F.col("src_file"), F.lit(":"), F.col("line_no").cast("string"))
+    orphans = job.rejected_items.where(F.col(REASON) == F.lit(ORPHAN)).select(
+        "src_file", "line_no", "order_id", F.coalesce("order_id", place).alias("key")
     )
-    orphans = job.rejected_items.where(F.col(REASON) == F.lit(ORPHAN)).select("src_file", "line_no", "order_id")
     cause = (
         F.when(F.col("order_id").isNull(), F.lit("null_id"))
         .when(F.col("order_rejected"), F.lit("rejected_order"))
         .otherwise(F.lit("unknown_order"))
     )
-    return orphans.join(rejected_ids, "order_id", "left").select("src_file", "line_no", "order_id", cause.alias("cause"))
+    return orphans.join(rejected_ids, "key", "left").select("src_file", "line_no", "order_id", cause.alias("cause"))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:

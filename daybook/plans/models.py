@@ -157,9 +157,11 @@ def check_counts(stg_orders_df: DataFrame, stg_items_df: DataFrame) -> DataFrame
     bad_items = stg_items_df.agg(
         F.count_if(F.col("quantity").isNull() | F.col("unit_price").isNull() | (F.col("unit_price") <= 0)).alias("n")
     ).select(F.lit("invalid_items").alias("check_name"), "n")
+    # Lines are counted per order id before the join, so an order with very many lines is one row there.
     orphans = (
-        stg_items_df.select("order_id").join(stg_orders_df.select("order_id"), "order_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("n")).select(F.lit("orphan_items").alias("check_name"), "n")
+        stg_items_df.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+        .join(stg_orders_df.select("order_id"), "order_id", "left_anti")
+        .agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("n")).select(F.lit("orphan_items").alias("check_name"), "n")
     )
     return order_nulls.unionByName(dup).unionByName(bad_items).unionByName(orphans).withColumnRenamed("n", "violations")
 

@@ -26,11 +26,18 @@ def _as_text_for_csv(df: DataFrame, money: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, money: tuple[str, ...] = (), single_part: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header (written even when empty)."""
+def write_csv(
+    df: DataFrame, path: str, money: tuple[str, ...] = (), single_part: bool = False, order: str | None = None
+) -> None:
+    """Overwrite ``path`` with ``df`` as CSV with a header (written even when empty).
+
+    ``order`` names a column by which the rows of each part are sorted just before they are written.
+    """
     out = _as_text_for_csv(df, money)
     if single_part:
-        out = out.coalesce(1)
+        out = out.repartition(1)
+    if order:
+        out = out.sortWithinPartitions(order)
     (
         out.write.mode("overwrite")
         .option("header", True)

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from daybook.plans.daily_job import RunInputError, run_daily_job_from_csv
+from daybook.plans.daily_job import RunInputError, run_csv_landing_job, run_daily_job_from_csv
 from daybook.sinks.files import read_csv, write_csv
 from daybook.sources.csv_files import HeaderError, read_csv_files
 
@@ -16,18 +16,20 @@ from daybook.sources.csv_files import HeaderError, read_csv_files
 # extra column, a doubled quote, a quoted newline, a short row and null tokens.
 ORDERS = (
     ' ORDER_ID ,Customer_Id,order_date,status,ingested_at,Extra\n'
-    '1001,C001,2024-01-01,completed,2024-01-02T00:30:00Z,x\n'
-    '1001,C001,2024-01-01,COMPLETED,2024-01-02T00:35:00Z,"say ""hi"""\n'
-    '1002,NA,2024-01-01,completed,2024-01-02T00:35:00Z,"two\nlines"\n'
-    '1003, NA ,2024-01-01,pending,2024-01-02T00:35:00Z\n'
+    'A7,K31,2024-03-09,pending,2024-03-09T18:00:00Z,x\n'
+    'A7,K31,2024-03-09,COMPLETED,2024-03-09T21:15:00Z,"say ""hi"""\n'
+    'A8,NA,2024-03-09,completed,2024-03-09T21:15:00Z,"two\nlines"\n'
+    'A9, NA ,2024-03-08,completed,2024-03-09T21:15:00Z\n'
 )
 ITEMS = (
-    'order_id,quantity,unit_price,ingested_at\n'
-    '1001,2,10.00,2024-01-02T00:35:00Z\n'
-    '1001,1,20.00,2024-01-02T00:35:00Z\n'
-    '1002,1,5.00,2024-01-02T00:35:00Z\n'
-    '1003,1,NaN,2024-01-02T00:35:00Z\n'
+    'order_id,quantity,shelf,unit_price,ingested_at\n'
+    'A7,3,s1,12.50,2024-03-09T21:20:00Z\n'
+    'A7,1,s2,0.75,2024-03-09T21:20:00Z\n'
+    'A8,1,s3,5.00,2024-03-09T21:20:00Z\n'
+    'A9,1,,NaN,2024-03-09T21:20:00Z\n'
+    'A9,2,s4,4.00,2024-03-09T21:20:00Z\n'
 )
+DAY = "2024-03-09"
 
 
 def _write(folder, name, text):
@@ -38,25 +40,74 @@ def _write(folder, name, text):
 @pytest.fixture()
 def input_dir():
     folder = tempfile.mkdtemp(prefix="daybook-csv-in-")
-    _write(folder, "orders_2024-01-01.csv", ORDERS)
-    _write(folder, "order_items_2024-01-01.csv", ITEMS)
+    _write(folder, f"orders_{DAY}.csv", ORDERS)
+    _write(folder, f"order_items_{DAY}.csv", ITEMS)
     return folder
 
 
+def _read(spark, path):
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).collect()
+
+
 def test_daily_job_from_csv(spark, input_dir):
     out = tempfile.mkdtemp(prefix="daybook-csv-out-")
-    result = run_daily_job_from_csv(spark, input_dir, "2024-01-01", out)
-    assert [tuple(r) for r in result.daily_revenue.collect()] == [(dt.date(2024, 1, 1), 40.0, 1)]
-    rejects = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
-        f"{out}/rejected_orders.csv"
-    ).collect()
-    assert [(r["order_id"], r["rejection_reason"]) for r in rejects] == [("1002", "null_customer_id")]
-    items = spark.read.option("header", True).csv(f"{out}/rejected_items.csv").collect()
-    assert sorted(r["rejection_reason"] for r in items) == ["invalid_unit_price", "orphan_item"]
+    result = run_daily_job_from_csv(spark, input_dir, DAY, out)
+    assert sorted(tuple(r) for r in result.daily_revenue.collect()) == [
+        (dt.date(2024, 3, 8), 8.0, 1), (dt.date(2024, 3, 9), 38.25, 1)
+    ]
+    (order,) = _read(spark, f"{out}/rejected_orders.csv")
+    assert (order["order_id"], order["extra"], order["rejection_reason"]) == ("A8", "two\nlines", "null_customer_id")
+    items = _read(spark, f"{out}/rejected_items.csv")
+    assert sorted((r["shelf"] or "", r["rejection_reason"]) for r in items) == [("", "invalid_unit_price"), ("s3", "orphan_item")]
+
+
+def test_daily_revenue_is_written_in_date_order(spark):
+    out = tempfile.mkdtemp(prefix="daybook-order-") + "/daily.csv"
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=k * 37 % 101), float(k), k) for k in range(101)]
+    df = spark.createDataFrame(rows, "order_date date, total_revenue double, orders_count bigint").repartition(7)
+    write_csv(df, out, money=("total_revenue",), single_part=True, order="order_date")
+    (part,) = [f for f in os.listdir(out) if f.startswith("part-")]
+    with open(os.path.join(out, part)) as file:
+        dates = [line.split(",")[0] for line in file][1:]
+    assert dates == sorted(dates) and len(dates) == 101
+
+
+@pytest.mark.parametrize("name", ["orders", "order_items"])
+def test_over_long_row_changes_no_output(spark, input_dir, name):
+    out = tempfile.mkdtemp(prefix="daybook-csv-out-")
+    run_daily_job_from_csv(spark, input_dir, DAY, out)
+    before = {f: os.stat(os.path.join(root, f)).st_mtime_ns for root, _, files in os.walk(out) for f in files}
+    with open(os.path.join(input_dir, f"{name}_{DAY}.csv"), "a") as file:
+        file.write("A7,1,1,1,1,1,surplus\n")
+    with pytest.raises(Exception, match="over-long row"):
+        run_daily_job_from_csv(spark, input_dir, DAY, out)
+    assert before == {f: os.stat(os.path.join(root, f)).st_mtime_ns for root, _, files in os.walk(out) for f in files}
+
+
+def test_landing_job_fails_single_files(spark):
+    folder, out = tempfile.mkdtemp(prefix="daybook-csv-in-"), tempfile.mkdtemp(prefix="daybook-csv-out-")
+    for shop in ("north", "it's #1?", "short", "long"):
+        os.mkdir(os.path.join(folder, shop))
+    _write(folder, f"north/orders_{DAY}.csv", ORDERS)
+    _write(folder, f"it's #1?/order_items_{DAY}.csv", ITEMS)
+    _write(folder, f"short/orders_{DAY}.csv", "order_id,status\nA7,cancelled\n")
+    _write(folder, f"long/order_items_{DAY}.csv", "unit_price,order_id,quantity,ingested_at\n1,A7,1,,\n1,A7,1,,x\n")
+    _write(folder, "north/readme.csv", "anything\n")
+    result = run_csv_landing_job(spark, folder, out)
+    assert sorted(tuple(r) for r in result.daily_revenue.collect()) == [
+        (dt.date(2024, 3, 8), 8.0, 1), (dt.date(2024, 3, 9), 38.25, 1)
+    ]
+    failed = {r.src_file: r.reason for r in spark.read.parquet(f"{out}/failed_files").collect()}
+    assert failed == {
+        f"short/orders_{DAY}.csv": "bad_header", f"long/order_items_{DAY}.csv": "over_long_row", "north/readme.csv": "unknown_kind"
+    }
+    items = spark.read.parquet(f"{out}/rejected_items").collect()
+    assert {r.src_file for r in items} == {f"it's #1?/order_items_{DAY}.csv"}
+    assert sorted((r.extra["shelf"] or "", r.rejection_reason) for r in items) == [("", "invalid_unit_price"), ("s3", "orphan_item")]
 
 
 def test_csv_dialect(spark, input_dir):
-    path = os.path.join(input_dir, "orders_2024-01-01.csv")
+    path = os.path.join(input_dir, f"orders_{DAY}.csv")
     rows = read_csv_files(spark, [path], ORDERS.split("\n")[0], "orders").orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == [2, 3, 4, 5]
     assert rows[1]["extra"] == 'say "hi"' and rows[2]["extra"] == "two\nlines"
@@ -77,13 +128,13 @@ def test_failures_write_nothing(spark, input_dir, case):
         with pytest.raises(RunInputError):
             run_daily_job_from_csv(spark, input_dir, "2024-13-01", out)
     elif case == "missing_file":
-        os.remove(os.path.join(input_dir, "order_items_2024-01-01.csv"))
+        os.remove(os.path.join(input_dir, f"order_items_{DAY}.csv"))
         with pytest.raises(Exception):
-            run_daily_job_from_csv(spark, input_dir, "2024-01-01", out)
+            run_daily_job_from_csv(spark, input_dir, DAY, out)
     else:
-        _write(input_dir, "order_items_2024-01-01.csv", "order_id,quantity,ingested_at\n1,2,x\n")
+        _write(input_dir, f"order_items_{DAY}.csv", "order_id,quantity,ingested_at\n1,2,x\n")
         with pytest.raises(HeaderError):
-            run_daily_job_from_csv(spark, input_dir, "2024-01-01", out)
+            run_daily_job_from_csv(spark, input_dir, DAY, out)
     assert os.listdir(out) == []
 
 
