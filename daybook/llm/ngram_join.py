@@ -8,8 +8,9 @@ inverted lists are scanned and pairs are checked on the whole sets. A cost measu
 itself decides up to which size sets are light.
 
 Nothing lists all pairs of a group of near copies. Members of a list are first compared with one
-pivot, the text that most others resemble; only pairs that no chain of links has joined by then are
-compared one by one, and only if the places of their common shingles leave room for a link.
+pivot, the text that most others resemble. For those that no chain of links has joined by then, the
+shingles that a text has for itself are counted: they show for most that nothing can link with them.
+Only the pairs left are compared one by one, if their common shingles leave room for a link.
 """
 
 from __future__ import annotations
@@ -202,7 +203,41 @@ def checked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
-def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def own_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """How many of its shingles a member has for itself, as (doc, own); without any, it has no row."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, upto in text_slices(batch["text"]):
+                found = shingle_sets(batch["text"].slice(at, upto - at))
+                owners = np.repeat(batch["doc_id"].slice(at, upto - at).to_numpy(), [len(x) for x in found])
+                shingles, first, times = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+                columns = [pa.array(shingles.view(np.int64)), pa.array(owners[first]), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, ["shingle", "doc", "n"])
+
+    texts = docs.join(members.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi")
+    shingles = texts.mapInArrow(counted, "shingle long, doc long, n long").groupBy("shingle")
+    single = shingles.agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where("n = 1")
+    return single.groupBy("doc").agg(F.count("*").alias("own"))
+
+
+def open_lists(lists: DataFrame, labels: DataFrame, docs: DataFrame, versions: DataFrame, percent: int) -> DataFrame:
+    """The lists whose members are not all joined, without members that cannot link with any other.
+
+    Sets that link and are not joined yet meet in such a list. So what no other member of these lists
+    has, no possible partner has, and ``common`` is how many shingles a set can share at most. An id
+    with several texts (``versions``) keeps its size as that bound.
+    """
+    component = F.coalesce("component", "doc")
+    placed = lists.join(labels.withColumnRenamed("id", "doc"), "doc", "left")
+    apart = placed.groupBy("shingle").agg(F.min(component).alias("low"), F.max(component).alias("high")).where("low < high")
+    left = saved(lists.join(apart, "shingle", "left_semi"), "open-lists")
+    own = own_shingles(docs, left.select("doc").distinct()).join(versions.select(F.col("doc_id").alias("doc")), "doc", "left_anti")
+    bound = left.join(own, "doc", "left").withColumn("common", F.expr("n - coalesce(own, 0)")).drop("own")
+    return saved(bound.where(f"100 * common >= {percent} * n"), "open-members")
+
+
+def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, versions: DataFrame, percent: int) -> DataFrame:
     """Joins ``links`` with those that the inverted lists lead to; every linked id's component.
 
     Two sets that need to share ``needed`` shingles have the first SHARED of these in common before
@@ -213,21 +248,25 @@ def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, percen
     near = F.expr(
         f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
         f" and place < n - {needed} + {SHARED} and other_place < other_n - {needed} + {SHARED}"
+        f" and {needed} <= least(common, other_common)"
     )
-    members = ["doc", "n", "place", "component"]
+    members = ["doc", "n", "common", "place", "component"]
+    lists = lists.withColumn("common", F.col("n"))
     compared = None
     for turn in range(PIVOT_ROUNDS + 1):
+        if turn == 1:
+            lists = open_lists(lists.drop("common"), labels, docs, versions, percent)
         placed = lists.join(labels.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
             "component", F.coalesce("component", "doc")
         )
         # A text with few rare shingles of its own is the one that its copies were made from.
         first = F.col("rare") / F.col("n") if turn == 0 else F.lit(0.0)
-        open_lists = placed.groupBy("shingle").agg(
+        ends = placed.groupBy("shingle").agg(
             F.min(F.struct(first.alias("own"), F.xxhash64(F.lit(turn), "doc").alias("h"), *members)).alias("pivot"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
-        pivots = open_lists.where("low < high").select("shingle", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in members])
+        pivots = ends.where("low < high").select("shingle", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in members])
         apart = placed.join(pivots, "shingle").where("component != other_component")
         if turn == PIVOT_ROUNDS:
             # Whoever is still outside the pivot's component meets all members outside its own; two
@@ -275,9 +314,10 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = light_links(light, boundary, percent)
     lists = saved(inverted_lists(single, boundary, percent), "lists")
     repeated = filled.groupBy("doc_id").agg(F.count_distinct("digest").alias("n")).where("n > 1").select("doc_id")
+    repeated = saved(repeated, "versions")
     versions = filled.select("doc_id", "digest").join(repeated, "doc_id", "left_semi").join(first, "digest")
     links = links.unionByName(versions.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    labels = heavy_components(lists, docs, links, percent)
+    labels = heavy_components(lists, docs, links, repeated, percent)
     return (
         sets.select("doc_id", "n_shingles", "digest")
         .join(first, "digest", "left")
