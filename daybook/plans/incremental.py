@@ -172,10 +172,12 @@ def revenue_mart_merge(
 ) -> DataFrame:
     """Keep daily revenue current as run dates arrive, rewriting only the days that change.
 
-    The table is stored partitioned by order date. For each chunk of pending run dates, the
-    days whose row changes within the chunk are rewritten with their latest row (a day that
-    loses all its orders is rewritten as absent), using dynamic partition overwrite; other
-    days' files are untouched. Applied run dates are logged, so a restart resumes after them.
+    The table is stored partitioned by order date. After each chunk of pending run dates, every day's
+    state as of the newest run date applied is compared with its stored row; days that differ are
+    rewritten (a day that loses all its orders, as absent) by dynamic partition overwrite, and other
+    days' files are untouched. Run dates that arrive after later ones were applied come first, in one
+    chunk, as they may change any later state. Applied run dates are logged, so a restart resumes
+    after them.
     """
     job = history_job(spark, folder)
     landing = Landing.load(spark, folder)
@@ -192,16 +194,21 @@ def revenue_mart_merge(
         after_path = f"{out}/_after-{uuid.uuid4().hex[:12]}"
         write_parquet(changes, after_path)
         after = spark.read.parquet(after_path)
-    for dates in _chunks(pending, chunk_size):
-        rows = after.where(F.col("run_date").isin(dates)).withColumn("_n", F.row_number().over(last)).where("_n = 1")
-        changed = rows.select(
+    late = [d for d in pending if applied and d < max(applied)]
+    for dates in [late] * bool(late) + _chunks(pending[len(late):], chunk_size):
+        newest = after.where(F.col("run_date") <= max([*applied, *dates])).withColumn("_n", F.row_number().over(last))
+        changed = newest.where("_n = 1").select(
             "total_revenue", "orders_count", (F.col("orders_count") > 0).alias("present"), "order_date"
         )
         if applied:
-            # Days whose row stays the same keep their partition; the table is read before it is written.
-            stored = spark.read.schema(MART_SCHEMA).parquet(table_path)
+            # One row a day: the stored table is read before its changed days are written.
+            stored = spark.read.schema(MART_SCHEMA).parquet(table_path).select(*changed.columns)
+            gone = stored.where("present").join(changed, "order_date", "left_anti").select(
+                F.lit(None).cast("double").alias("total_revenue"), F.lit(0).cast("bigint").alias("orders_count"),
+                F.lit(False).alias("present"), "order_date",
+            )
             work_dir(spark, "changed-days")
-            changed = changed.exceptAll(stored.select(*changed.columns)).checkpoint()
+            changed = changed.unionByName(gone).exceptAll(stored).checkpoint()
         applied |= set(dates)
         write_parquet(changed, table_path, partition_by=["order_date"], dynamic=True)
         spark.createDataFrame([(d,) for d in dates], "run_date string").write.mode("append").parquet(log_path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from daybook.plans import daily, history, incremental
+from landing_fixture import write_landing
 
 TABLES = ("landing_files", "order_rows", "order_item_rows", "run_requests")
 
@@ -42,6 +43,28 @@ def test_revenue_mart_resumes_to_full_history(spark, small_dir, early_landing):
     assert diff(resumed, spark_rows(history.full_history_run(spark, small_dir))) is None
 
 
+def test_revenue_mart_takes_a_late_run_date(spark):
+    """Order 1 moves from 1 to 3 January by a newer version that arrives after a later run date."""
+    first, newer = "2024-01-02T00:00:00Z", "2024-01-09T00:00:00Z"
+    orders = {
+        "a/orders_2024-01-02.csv": [("1", "C1", "2024-01-01", "completed", first, None, None)],
+        "a/orders_2024-01-03.csv": [("1", "C1", "2024-01-03", "completed", newer, None, None)],
+        "a/orders_2024-01-04.csv": [("2", "C2", "2024-01-03", "completed", first, None, None)],
+    }
+    items = {
+        "a/order_items_2024-01-02.csv": [("I1", "1", "P1", "2", "5.00", first)],
+        "a/order_items_2024-01-04.csv": [("I2", "2", "P1", "1", "7.00", first)],
+    }
+    out = tempfile.mkdtemp(prefix="daybook-late-")
+    without = write_landing(spark, {k: v for k, v in orders.items() if "01-03" not in k}, items)
+    rows = incremental.revenue_mart_merge(spark, without, out, chunk_size=1).collect()
+    assert sorted((str(r.order_date), r.total_revenue, r.orders_count) for r in rows) == [
+        ("2024-01-01", 10.0, 1), ("2024-01-03", 7.0, 1)
+    ]
+    rows = incremental.revenue_mart_merge(spark, write_landing(spark, orders, items), out, chunk_size=1).collect()
+    assert [(str(r.order_date), r.total_revenue, r.orders_count) for r in rows] == [("2024-01-03", 17.0, 2)]
+
+
 def test_backfill_rerun_gives_same_rows(spark, small_dir):
     out = tempfile.mkdtemp(prefix="daybook-backfill-")
     first = spark_rows(daily.backfill_runs(spark, small_dir, out, chunk_size=1))
