@@ -9,7 +9,7 @@ computes a column that only the rejects need.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from daybook.functions.exact import parts_value
 from daybook.functions.text import clean_text
 from daybook.operators import clean, dedup, revenue, validate
 from daybook.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys
+from daybook.sinks.files import write_parquet
 from daybook.sources.headers import good_files
 from daybook.sources.landing import Landing, distinct_lines
 
@@ -77,6 +78,15 @@ class Job:
     hot_min_rows: int = DEFAULT_MIN_ROWS
     hot_max_keys: int = DEFAULT_MAX_KEYS
 
+    def staged(self, folder: str) -> Job:
+        """This job with its tagged rows written to ``folder`` once, for several outputs to read."""
+        job = replace(self)
+        for name in ("tagged_orders", "tagged_items"):
+            rows = getattr(job, name)
+            write_parquet(rows, f"{folder}/{name}")
+            setattr(job, name, rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}"))
+        return job
+
     @cached_property
     def clean_orders(self) -> DataFrame:
         return clean.clean_orders(self.batch.order_lines)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -72,6 +73,33 @@ def test_backfill_rerun_gives_same_rows(spark, small_dir):
     assert diff(first, second) is None
 
 
+def test_backfill_writes_what_single_runs_write(spark):
+    time = dt.datetime(2024, 1, 5)
+    stamp, line = "2024-01-02T00:00:00Z", ("I1", "1", "P1", "2", "5.00", "2024-01-02T00:00:00Z")
+    order = ("1", "C1", "2024-01-01", "completed", stamp, None, None)
+    folder = write_landing(
+        spark,
+        {"a/orders_2024-01-02.csv": [order, order, ("2", "", "2024-01-01", "completed", stamp, None, None)],
+         "a/orders_2024-01-03.csv": [order]},
+        {"a/order_items_2024-01-02.csv": [line, ("I2", "9", *line[2:])], "a/order_items_2024-01-03.csv": [line]},
+        requests=[(1, "2024-01-02", time), (2, "2024-01-03", time), (3, "2024-01-04", time), (4, "2024-01-02", time)],
+    )
+    out = tempfile.mkdtemp(prefix="daybook-backfill-")
+    found = {(r.run_date, r.total_revenue) for r in daily.backfill_runs(spark, folder, out).collect()}
+    assert found == {("2024-01-02", 10.0), ("2024-01-03", 10.0)}
+    orders, items = (daily.backfill_output(spark, out, f"rejected_{kind}").collect() for kind in ("orders", "items"))
+    assert [(r.run_date, r.order_id, r.line_no) for r in orders] == [("2024-01-02", "2", 4)]
+    assert [(r.run_date, r.item_id, r.line_no) for r in items] == [("2024-01-02", "I2", 3)]
+    assert spark.read.parquet(f"{out}/failed_requests").count() == 1
+
+    reports = {r.run_date: r.asDict(recursive=True) for r in daily.backfill_output(spark, out, "quality_report").collect()}
+    assert reports["2024-01-02"]["duplicates"] == {"orders": 1, "order_items": 0}
+    for run_date in ("2024-01-02", "2024-01-03"):
+        single = daily.run_quality_report(spark, folder, run_date).head().asDict(recursive=True)
+        times = ("pipeline_start_time", "pipeline_end_time")
+        assert {k: v for k, v in reports[run_date].items() if k not in times} == {k: v for k, v in single.items() if k not in times}
+
+
 def test_reject_history_rerun_replaces_partitions(spark, small_dir):
     out = tempfile.mkdtemp(prefix="daybook-rejects-")
     first = spark_rows(daily.reject_history_append(spark, small_dir, out))
