@@ -259,9 +259,8 @@ def pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     key = F.xxhash64("doc_id", text)
     scored = docs.select(key.alias("row_key"), text.alias("text")).mapInArrow(score, "row_key long, words long, logs double, rare array<long>")
     scored = saved(scored.dropDuplicates(["row_key"]), "scored-texts")
-    rare = scored.select("row_key", F.explode("rare").alias("word")).groupBy("row_key", "word").agg(F.count("*").alias("times"))
-    counted = rare.join(model.counts, "word", "left")
-    share = F.col("times") * F.log(F.coalesce(F.col("n").cast("double"), F.lit(UNSEEN)))
+    counted = scored.select("row_key", F.explode("rare").alias("word")).join(model.counts, "word", "left")
+    share = F.log(F.coalesce(F.col("n").cast("double"), F.lit(UNSEEN)))
     rare = counted.groupBy("row_key").agg(F.sum(share).alias("rare_logs"))
     total = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     found = scored.drop("rare").join(rare, "row_key", "left").select(
