@@ -29,7 +29,9 @@ from daybook.llm.word_hashes import text_bytes, text_slices
 #: How the model writes a space.
 SPACE = "▁"
 #: Distinct cuts and pairs of tokens that a Python worker remembers from one run of texts to the next.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+#: Bytes of text that are encoded together; their arrays take many times as much memory.
+_SLICE_BYTES = 1 << 21
 _NEVER = float("inf")
 _PROBE = " Á ﬁ\t 　 "
 
@@ -236,7 +238,7 @@ def encoded_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(shared.value)
         for batch in batches:
-            for at, upto in text_slices(batch["text"]):
+            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
                 ids, places = table.encode_all(batch["text"].slice(at, upto - at))
                 bounds = places + 2 * np.arange(len(places))
                 kept = np.empty(bounds[-1], dtype="<u4")
