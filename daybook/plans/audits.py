@@ -17,7 +17,7 @@ from daybook.operators.clean import clean_items
 from daybook.plans.history import history_job
 from daybook.session import configure
 from daybook.sources import headers
-from daybook.sources.landing import ITEM_FILE_COLUMNS, ORDER_FILE_COLUMNS, Landing, distinct_lines, shop_of
+from daybook.sources.landing import ITEM_FILE_COLUMNS, LINE_KEY, ORDER_FILE_COLUMNS, Landing, distinct_lines, shop_of
 
 
 def _landing(spark: SparkSession, folder: str) -> Landing:
@@ -149,17 +149,25 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def padded_id_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned order ids written in more than one raw spelling across order and item lines."""
+    """Cleaned order ids written in more than one raw spelling across order and item lines.
+
+    Of several spellings at least one differs from the cleaned id. Only lines of ids with such a
+    spelling are deduplicated and counted, so tasks hold no more than those.
+    """
     landing = _landing(spark, folder)
 
     def spellings(rows: DataFrame, table: str) -> DataFrame:
-        return distinct_lines(rows).select(
+        return rows.select(
+            *LINE_KEY,
             clean_text(F.col("order_id")).alias("order_id"),
             F.col("order_id").alias("raw"),
             F.lit(table).alias("t"),
         ).where(F.col("order_id").isNotNull())
 
-    both = spellings(landing.order_rows, "orders").unionByName(spellings(landing.item_rows, "items"))
+    lines = spellings(landing.order_rows, "orders").unionByName(spellings(landing.item_rows, "items"))
+    changed = lines.where(F.col("raw") != F.col("order_id")).select("order_id").distinct()
+    # The few changed ids are hashed; sorting all lines for the join would take more memory.
+    both = lines.join(changed.hint("shuffle_hash"), "order_id", "left_semi").distinct()
     per_spelling = both.groupBy("order_id", "raw").agg(
         F.count_if(F.col("t") == "orders").alias("o"), F.count_if(F.col("t") == "items").alias("i")
     )
