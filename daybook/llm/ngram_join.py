@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.components import connected_components, saved
+from daybook.llm.id_filter import id_filter, passing
 from daybook.llm.word_hashes import mixed, shingle_hashes, shingle_sets, text_slices, word_hashes
 
 #: Sets above this size are always heavy.
@@ -36,6 +37,9 @@ FREQUENT_SHINGLES = 100_000
 FREQUENT_IN_RUN = 3
 #: Listed shingles that a pair must share to be compared; each set lists as many more for it.
 SHARED = 4
+#: Eighths of all possible shingles that are looked at to see how many a text has for itself. Most
+#: texts show in the first that they cannot link; the whole sets of the others follow.
+LOOKED_AT = (3, 8)
 #: Rounds in which members of a list are compared with one pivot, another one each time.
 PIVOT_ROUNDS = 2
 
@@ -176,18 +180,20 @@ def inverted_lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 def checked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough.
 
-    Only the texts of documents that occur in a pair are turned into sets and moved.
+    Hardly any text but those of documents that occur in a pair is turned into a set and moved.
     """
     asked = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
+    wanted = docs.sparkSession.sparkContext.broadcast(id_filter(asked))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(passing(wanted.value, batch["doc_id"]))
             for at, upto in text_slices(batch["text"]):
                 found = [x.tobytes() for x in shingle_sets(batch["text"].slice(at, upto - at))]
                 columns = [batch["doc_id"].slice(at, upto - at), pa.array(found, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles"])
 
-    sets = docs.join(asked, "doc_id", "left_semi").mapInArrow(contents, "doc_id long, shingles binary")
+    sets = docs.mapInArrow(contents, "doc_id long, shingles binary")
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
 
@@ -203,24 +209,42 @@ def checked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
-def own_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """How many of its shingles a member has for itself, as (doc, own); without any, it has no row."""
+def own_shingles(docs: DataFrame, members: DataFrame, eighths: int) -> DataFrame:
+    """How many of its shingles a member has for itself at least, as (doc, own); without any, it has no row.
+
+    So many ``eighths`` of all possible shingles are looked at. Few other documents are counted as
+    well. What they share with a member is not taken as its own.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(id_filter(members))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(passing(wanted.value, batch["doc_id"]))
             for at, upto in text_slices(batch["text"]):
                 found = shingle_sets(batch["text"].slice(at, upto - at))
                 owners = np.repeat(batch["doc_id"].slice(at, upto - at).to_numpy(), [len(x) for x in found])
-                shingles, first, times = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+                found = np.concatenate(found)
+                looked = (found >> np.uint64(61)) < eighths
+                shingles, first, times = np.unique(found[looked], return_index=True, return_counts=True)
+                owners = owners[looked]
                 columns = [pa.array(shingles.view(np.int64)), pa.array(owners[first]), pa.array(times)]
                 yield pa.RecordBatch.from_arrays(columns, ["shingle", "doc", "n"])
 
-    texts = docs.join(members.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi")
-    shingles = texts.mapInArrow(counted, "shingle long, doc long, n long").groupBy("shingle")
+    shingles = docs.mapInArrow(counted, "shingle long, doc long, n long").groupBy("shingle")
     single = shingles.agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where("n = 1")
     return single.groupBy("doc").agg(F.count("*").alias("own"))
 
 
+def often_listed(lists: DataFrame, percent: int) -> DataFrame:
+    """The lists without members that are in too few of them to link with any other.
+
+    A link takes SHARED common listed shingles, or all that the smallest possible partner has to
+    share if that is fewer. Whoever is in fewer lists needs no look at its text.
+    """
+    places = lists.groupBy("doc").agg(F.count("*").alias("lists"), F.min("n").alias("least"))
+    return lists.join(places.where(f"lists >= least({SHARED}, ceil({percent} * least / 100))").select("doc"), "doc", "left_semi")
+
+
 def open_lists(lists: DataFrame, labels: DataFrame, docs: DataFrame, versions: DataFrame, percent: int) -> DataFrame:
     """The lists whose members are not all joined, without members that cannot link with any other.
 
@@ -231,10 +255,13 @@ def open_lists(lists: DataFrame, labels: DataFrame, docs: DataFrame, versions: D
     component = F.coalesce("component", "doc")
     placed = lists.join(labels.withColumnRenamed("id", "doc"), "doc", "left")
     apart = placed.groupBy("shingle").agg(F.min(component).alias("low"), F.max(component).alias("high")).where("low < high")
-    left = saved(lists.join(apart, "shingle", "left_semi"), "open-lists")
-    own = own_shingles(docs, left.select("doc").distinct()).join(versions.select(F.col("doc_id").alias("doc")), "doc", "left_anti")
-    bound = left.join(own, "doc", "left").withColumn("common", F.expr("n - coalesce(own, 0)")).drop("own")
-    return saved(bound.where(f"100 * common >= {percent} * n"), "open-members")
+    left = saved(often_listed(lists.join(apart, "shingle", "left_semi"), percent), "open-lists")
+    for eighths in LOOKED_AT:
+        own = own_shingles(docs, left.select("doc").distinct(), eighths)
+        own = own.join(versions.select(F.col("doc_id").alias("doc")), "doc", "left_anti")
+        bound = left.drop("common").join(own, "doc", "left").withColumn("common", F.expr("n - coalesce(own, 0)")).drop("own")
+        left = saved(bound.where(f"100 * common >= {percent} * n"), "open-members")
+    return left
 
 
 def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, versions: DataFrame, percent: int) -> DataFrame:

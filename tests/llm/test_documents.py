@@ -16,9 +16,10 @@ from tokenizers import Tokenizer
 from daybook.llm import language_id, likelihood, toxicity
 from daybook.llm.components import connected_components
 from daybook.llm.decontamination import benchmark_passages, nearest
+from daybook.llm.id_filter import id_filter, passing
 from daybook.llm.likelihood import pseudo_likelihood, train
 from daybook.llm.line_dedup import without_boilerplate
-from daybook.llm.ngram_join import similar_documents
+from daybook.llm.ngram_join import often_listed, similar_documents
 from daybook.llm.packing import ids_crc32, packed
 from daybook.llm.sharding import interleaved_shards
 from daybook.llm.word_hashes import word_hashes
@@ -57,6 +58,19 @@ def test_similarity_join_matches_all_pairs(table, odd_texts):
     assert [found[k] for k in range(len(texts))] == linked_groups(texts)
 
 
+def test_join_looks_again_only_at_texts_in_enough_lists(spark):
+    lists = [(1, 1, 40), (2, 1, 40), *[(s, d, 40) for s in range(3, 7) for d in (2, 3)], *[(s, 4, 3) for s in (7, 8, 9)], (7, 5, 3)]
+    left = often_listed(spark.createDataFrame(lists, "shingle long, doc long, n long"), 75)
+    assert {r.doc for r in left.select("doc").distinct().collect()} == {2, 3, 4}
+
+
+def test_id_filter_passes_all_its_ids_and_few_others(spark):
+    found = id_filter(spark.range(0, 30_000, 3, 4))
+    passed = np.array(passing(found, pa.array([*range(30_000), None])).to_pylist())
+    assert passed[:-1:3].all() and not passed[-1] and passed.sum() < 10_200
+    assert not any(passing(id_filter(spark.range(0)), pa.array([0, 1])).to_pylist())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 99), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
