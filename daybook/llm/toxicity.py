@@ -3,7 +3,9 @@
 A word's embedding is the sum of hashed embeddings of the word and of its first four and five
 bytes, so that inflected and decorated forms share what was learned. Filters over one, two and
 three words read the text, each filter keeps its largest answer, and a logistic layer weighs
-them. The network is trained in numpy on a bounded sample; scoring reads every whole text.
+them. The network learns from every labelled document: a small table's in one process, those of a
+larger one in tasks that start from the same network and whose results are averaged after each pass.
+Scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -17,19 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.components import saved
 from daybook.llm.word_hashes import hashed_spans, text_bytes, text_slices, word_spans
 
-#: About how many labelled documents the network learns from, and how many bytes of text at most.
+#: How many labelled documents, and bytes of text, one process learns from; more are dealt out to tasks.
 TRAINING_DOCUMENTS, TRAINING_BYTES = 8_000, 1 << 26
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 17, 8, 8, (1, 2, 3)
-#: Single-document steps of the training; a small sample is gone through more often.
+#: Single-document steps of the training in one process; few documents are gone through more often.
 STEPS, MOST_EPOCHS, RATE = 14_000, 30, 0.05
-#: The share of the sample that is held back to calibrate scores and thresholds.
+#: The share of the labelled documents that is held back to calibrate scores and thresholds.
 HELD_BACK = 0.25
 #: A language with fewer toxic documents held back uses the threshold of all languages.
 LEAST_TOXIC = 15
+#: Thresholds to choose from: the lowest that errs least, with a false alarm weighing double.
+TRIED = np.arange(0.5, 0.91, 0.05)
 _SLICE_BYTES = 1 << 22
-#: Training runs in the driver's process, next to much else, so it takes smaller runs of text.
+#: Training may run in the driver's process, next to much else, so it takes smaller runs of text.
 _TRAINING_SLICE = 1 << 20
 
 
@@ -104,8 +109,8 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30).astype(np.float64)))
 
 
-def _first_embeddings(rows: np.ndarray, table: np.ndarray, places: np.ndarray, toxic: np.ndarray, rng) -> np.ndarray:
-    """Random embeddings whose first dimension is the bucket's smoothed log odds of toxicity."""
+def _bucket_counts(rows: np.ndarray, table: np.ndarray, places: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """In how many documents of either label each bucket occurs."""
     counts = np.zeros((2, BUCKETS))
     for first in range(0, len(toxic), 256):
         bounds = places[first : first + 257]
@@ -114,7 +119,12 @@ def _first_embeddings(rows: np.ndarray, table: np.ndarray, places: np.ndarray, t
             pairs = np.unique(owner * BUCKETS + column[rows[bounds[0] : bounds[-1]]])
             for label in (0, 1):
                 counts[label] += np.bincount(pairs[toxic[pairs // BUCKETS] == label] % BUCKETS, minlength=BUCKETS)
-    share, prior = np.clip(toxic.mean(), 0.01, 0.99), 4
+    return counts
+
+
+def _first_embeddings(counts: np.ndarray, share: float, rng) -> np.ndarray:
+    """Random embeddings whose first dimension is the bucket's smoothed log odds of toxicity."""
+    share, prior = np.clip(share, 0.01, 0.99), 4
     odds = np.log((counts[1] + prior * share) / (counts[0] + prior * (1 - share))) - np.log(share / (1 - share))
     odds[counts.sum(axis=0) < 3] = 0
     embeddings = rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -122,6 +132,15 @@ def _first_embeddings(rows: np.ndarray, table: np.ndarray, places: np.ndarray, t
     return embeddings
 
 
+def _untrained(counts: np.ndarray, share: float | None, rng) -> Network:
+    """A network that knows no more than the counts of the buckets; without documents, not even these."""
+    filters = [rng.normal(0, 0.1, (width, DIMENSIONS, FILTERS)).astype(np.float32) for width in WIDTHS]
+    for bank in filters:
+        bank[0, 0] += 1
+    embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32) if share is None else _first_embeddings(counts, share, rng)
+    return Network(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), -2.0)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], seed: int = 3) -> Network:
     """Fits the network, then calibrates scores and thresholds on documents held back from that."""
     rng = np.random.default_rng(seed)
@@ -130,11 +149,7 @@ def train(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], seed:
     learned = np.flatnonzero(~held)
     rows, table, places = sliced_word_codes(texts.take(pa.array(learned)))
     labels = toxic[learned]
-    filters = [rng.normal(0, 0.1, (width, DIMENSIONS, FILTERS)).astype(np.float32) for width in WIDTHS]
-    for bank in filters:
-        bank[0, 0] += 1
-    embeddings = _first_embeddings(rows, table, places, labels, rng) if len(labels) else np.zeros((BUCKETS, DIMENSIONS), np.float32)
-    network = Network(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), -2.0)
+    network = _untrained(_bucket_counts(rows, table, places, labels), labels.mean() if len(labels) else None, rng)
     filled = np.flatnonzero(np.diff(places))
     epochs = min(MOST_EPOCHS, -(-STEPS // max(1, len(filled))))
     for epoch in range(epochs):
@@ -175,40 +190,148 @@ def _calibrate(network: Network, texts: pa.Array, toxic: np.ndarray, languages:
     slices = [texts.slice(at, upto - at) for at, upto in text_slices(texts, _TRAINING_SLICE)]
     features = np.concatenate([network.features(part) for part in slices])
     raw = (features @ network.weights + network.bias).astype(np.float64)
-    inputs, fit = np.stack([raw, np.ones(len(raw))], axis=1), np.array([1.0, 0.0])
-    for _ in range(25):
-        guess = 1 / (1 + np.exp(-np.clip(inputs @ fit, -30, 30)))
-        slope = inputs.T @ (guess - toxic) + 0.1 * (fit - [1, 0])
-        curve = (inputs * (guess * (1 - guess))[:, None]).T @ inputs + 0.1 * np.eye(2)
-        fit = fit - np.clip(np.linalg.solve(curve, slope), -1, 1)
-    network.slope, network.shift = max(0.1, float(fit[0])), float(fit[1])
+    network.slope, network.shift = _fitted(raw, toxic, np.ones(len(raw)))
     scores = 1 / (1 + np.exp(-np.clip(network.slope * raw + network.shift, -30, 30)))
     names = np.array([x or "" for x in languages])
     for language in [None, *sorted(set(names) - {""})]:
         own = np.ones(len(toxic), bool) if language is None else names == language
         if toxic[own].sum() < LEAST_TOXIC:
             continue
-        # Of the thresholds from 0.5 to 0.9, the lowest that errs least, with a false alarm weighing double.
-        tried = np.arange(0.5, 0.91, 0.05)
-        wrong = [2 * ((scores[own] >= t) & (toxic[own] == 0)).sum() + ((scores[own] < t) & (toxic[own] == 1)).sum() for t in tried]
-        network.thresholds[language] = float(tried[int(np.argmin(wrong))])
+        wrong = [2 * ((scores[own] >= t) & (toxic[own] == 0)).sum() + ((scores[own] < t) & (toxic[own] == 1)).sum() for t in TRIED]
+        network.thresholds[language] = float(TRIED[int(np.argmin(wrong))])
+
+
+def _fitted(raw: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn raw answers, each of which counts so many times, into probabilities."""
+    inputs, fit = np.stack([raw, np.ones(len(raw))], axis=1), np.array([1.0, 0.0])
+    for _ in range(25):
+        guess = 1 / (1 + np.exp(-np.clip(inputs @ fit, -30, 30)))
+        slope = inputs.T @ (times * (guess - toxic)) + 0.1 * (fit - [1, 0])
+        curve = (inputs * (times * guess * (1 - guess))[:, None]).T @ inputs + 0.1 * np.eye(2)
+        fit = fit - np.clip(np.linalg.solve(curve, slope), -1, 1)
+    return max(0.1, float(fit[0])), float(fit[1])
+
+
+def _as_rows(network: Network) -> np.ndarray:
+    """All that the network learns as rows of DIMENSIONS values: a row for each bucket, then the layers."""
+    layers = np.concatenate([*[bank.ravel() for bank in network.filters], network.weights, [network.bias]])
+    layers = np.append(layers, np.zeros(-len(layers) % DIMENSIONS)).astype(np.float32)
+    return np.concatenate([network.embeddings, layers.reshape(-1, DIMENSIONS)])
+
+
+def _from_rows(rows: np.ndarray) -> Network:
+    sizes = [width * DIMENSIONS * FILTERS for width in WIDTHS]
+    *banks, weights, rest = np.split(rows[BUCKETS:].ravel(), np.cumsum([*sizes, len(WIDTHS) * FILTERS]))
+    filters = [bank.reshape(-1, DIMENSIONS, FILTERS).copy() for bank in banks]
+    return Network(rows[:BUCKETS].copy(), filters, weights.copy(), float(rest[0]))
+
+
+def _counts_of_all(learned: DataFrame) -> np.ndarray:
+    """As :func:`_bucket_counts`, for a table of any size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, BUCKETS))
+        for batch in batches:
+            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
+                part = batch.slice(at, upto - at)
+                counts += _bucket_counts(*sliced_word_codes(part["text"]), part["toxic"].to_numpy())
+        found = np.flatnonzero(counts.sum(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *counts[:, found])], ["bucket", "clean", "toxic"])
+
+    counted = learned.select("text", "toxic").mapInArrow(count, "bucket long, clean double, toxic double")
+    rows = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, BUCKETS))
+    counts[:, rows["bucket"].to_numpy()] = rows["clean"].to_numpy(), rows["toxic"].to_numpy()
+    return counts
+
+
+def _pass_over_all(network: Network, dealt: DataFrame, rate: float, seed: int) -> Network:
+    """Every task learns from its documents; what several tasks have moved becomes their mean."""
+    before = _as_rows(network)
+    shared = dealt.sparkSession.sparkContext.broadcast(before)
+    names = [f"v{k}" for k in range(DIMENSIONS)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng = _from_rows(shared.value), np.random.default_rng(seed)
+        for batch in batches:
+            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
+                part = batch.slice(at, upto - at)
+                rows, table, places = sliced_word_codes(part["text"])
+                order = rng.permutation(np.flatnonzero(np.diff(places)))
+                _learn(own, rows, table, places, part["toxic"].to_numpy(), order, rate)
+        after = _as_rows(own)
+        moved = np.flatnonzero((after != shared.value).any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(moved), *[pa.array(x) for x in after[moved].T.copy()]], ["row", *names])
+
+    schema = ", ".join(["row long", *[f"{name} float" for name in names]])
+    means = [F.avg(name).cast("float").alias(name) for name in names]
+    found = dealt.select("text", "toxic").mapInArrow(learn, schema).groupBy("row").agg(*means).toArrow()
+    after = before.copy()
+    after[found["row"].to_numpy()] = np.stack([found[name].to_numpy() for name in names], axis=1)
+    return _from_rows(after)
+
+
+def _calibrate_on_all(network: Network, held: DataFrame) -> None:
+    """As :func:`_calibrate`, for a table of any size; the fit takes raw answers to a hundredth."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
+                part = batch.slice(at, upto - at)
+                raw = network.features(part["text"]) @ network.weights + network.bias
+                yield pa.RecordBatch.from_arrays([part["lang"], part["toxic"], pa.array(raw.astype(np.float64))], ["lang", "toxic", "raw"])
+
+    network.thresholds = {None: 0.7}
+    answers = saved(held.select("text", "lang", "toxic").mapInArrow(answer, "lang string, toxic long, raw double"), "answers")
+    steps = F.round(F.greatest(F.lit(-100.0), F.least(F.lit(100.0), "raw")), 2)
+    found = answers.groupBy("toxic", steps.alias("raw")).agg(F.count("*").alias("n")).orderBy("toxic", "raw").toPandas()
+    if found.n.sum() < 20 or found.toxic.nunique() < 2:
+        return
+    network.slope, network.shift = _fitted(found.raw.to_numpy(), found.toxic.to_numpy(), found.n.to_numpy())
+    score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), network.slope * F.col("raw") + network.shift))))
+    scored = answers.select("lang", "toxic", score.alias("score"))
+    wrong = [
+        F.sum(F.when((F.col("toxic") == 0) & (F.col("score") >= t), 2).when((F.col("toxic") == 1) & (F.col("score") < t), 1).otherwise(0))
+        for t in TRIED.tolist()
+    ]
+    sums = [F.sum("toxic").alias("toxic"), F.array(*wrong).alias("wrong")]
+    languages = scored.where("lang != ''").groupBy("lang").agg(*sums)
+    for row in scored.agg(*sums).select(F.lit(None).cast("string").alias("lang"), "*").unionByName(languages).where(f"toxic >= {LEAST_TOXIC}").collect():
+        network.thresholds[row.lang] = float(TRIED[int(np.argmin(row.wrong))])
+
+
+def train_on_all(labelled: DataFrame, tasks: int, seed: int = 3) -> Network:
+    """As :func:`train`, for a table (doc_id, text, lang, toxic) of any size that so many ``tasks`` share."""
+    rng = np.random.default_rng(seed)
+    back = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1000)) < int(1000 * HELD_BACK)
+    labelled = saved(labelled.withColumn("toxic", F.col("toxic").cast("long")).withColumn("back", back), "labelled")
+    learned = labelled.where("not back")
+    number, share = learned.agg(F.count("*"), F.avg("toxic")).head()
+    network = _untrained(_counts_of_all(learned), share, rng)
+    dealt = learned.repartition(tasks, "doc_id").sortWithinPartitions("doc_id")
+    passes = min(MOST_EPOCHS, -(-STEPS * tasks // max(1, number)))
+    for turn in range(passes):
+        network = _pass_over_all(network, dealt, RATE / (1 + 5 * turn / passes), seed + turn)
+    _calibrate_on_all(network, labelled.where("back"))
+    return network
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, most_bytes: int = TRAINING_BYTES, seed: int = 3
 ) -> Network:
-    """Trains on labelled documents chosen by a seeded hash of doc_id.
+    """Trains on all labelled documents.
 
-    They are about ``documents``, or fewer if so many would have more than ``most_bytes`` of text.
+    More than ``documents``, or than ``most_bytes`` of text, are dealt out to tasks of about that size.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     language = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), language.alias("lang"))
     sizes = rows.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
     number, size = sizes.agg(F.count("*"), F.sum("size")).head()
-    share = min(1.0, documents / max(1, number), most_bytes / max(1, size or 0))
-    chosen = known.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    table = rows.join(chosen, "doc_id").orderBy("doc_id").toArrow()
+    tasks = max(-(-number // documents), -(-(size or 0) // most_bytes))
+    if tasks > 1:
+        return train_on_all(rows.join(known, "doc_id"), tasks, seed)
+    table = rows.join(known, "doc_id").orderBy("doc_id").toArrow()
     texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.string())
     return train(texts, table["toxic"].to_numpy().astype(np.int64), table["lang"].to_pylist(), seed)
 

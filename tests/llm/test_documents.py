@@ -234,6 +234,17 @@ def test_toxicity_of_held_out_texts(table, odd_texts):
     assert len(rows) == len(odd_texts) and all(0 <= r.toxicity_score <= 1 and not r.toxic for r in rows)
 
 
+def test_toxicity_learns_from_every_labelled_document(table, spark):
+    # The marked words are made up for the test. Each is in a few documents only, so a part of them would miss some.
+    marks = [f"blorg{chr(97 + k)}face" for k in range(20)]
+    texts = [sentence(k, 30) + (f" {marks[k // 4 % 20]}" if k % 4 == 0 else "") for k in range(800)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(800)], "doc_id long, toxic int")
+    network = toxicity.fit_toxicity(table(texts), labels, documents=200)
+    scores = network.scores(pa.array([f"{sentence(900 + k, 30)} {mark}" for k, mark in enumerate(marks)]))
+    assert (scores >= 0.5).all() and set(network.thresholds) == {None, "en"}
+    assert (network.scores(pa.array([sentence(k, 30) for k in range(1000, 1200)])) < 0.5).mean() > 0.97
+
+
 def test_likelihood_prefers_the_usual_word_order(table, odd_texts):
     line = "the cat sat on a mat while one dog ran over that hill".split()
     texts = [" ".join(line * 20) for _ in range(40)]
