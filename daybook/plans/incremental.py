@@ -221,6 +221,13 @@ def revenue_mart_merge(
     return stored.where("present").select("order_date", "total_revenue", "orders_count")
 
 
+def _written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` kept in the work folder, so that several readers do not each compute it again."""
+    path = work_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def quarantine_replay(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Orphans of each daily run, retried on later run dates until their order becomes valid.
 
@@ -234,8 +241,11 @@ def quarantine_replay(spark: SparkSession, folder: str, output_dir: str | None =
     configure(spark)
     landing = Landing.load(spark, folder)
     out = (output_dir or work_dir(spark, "quarantine")).rstrip("/")
-    orphans = runs_job(landing).rejected_items.where(F.col(REASON) == F.lit(ORPHAN)).select(
-        "src_file", "line_no", "order_id", F.col("run_date").alias("orphaned_on")
+    orphans = _written_once(
+        runs_job(landing).rejected_items.where(F.col(REASON) == F.lit(ORPHAN)).select(
+            "src_file", "line_no", "order_id", F.col("run_date").alias("orphaned_on")
+        ),
+        "orphans",
     )
     states = order_states(history_job(spark, folder).clean_orders).select(
         "order_id", "run_date", "next_run_date", F.col(REASON).isNull().alias("valid")
@@ -267,8 +277,11 @@ def quarantine_replay(spark: SparkSession, folder: str, output_dir: str | None =
         .groupBy("order_id", "orphaned_on")
         .agg(F.min("cand").alias("resolved_on"))
     )
-    result = orphans.join(resolved, ["order_id", "orphaned_on"], "left").select(
-        "src_file", "line_no", "order_id", "orphaned_on", "resolved_on"
+    result = _written_once(
+        orphans.join(resolved, ["order_id", "orphaned_on"], "left").select(
+            "src_file", "line_no", "order_id", "orphaned_on", "resolved_on"
+        ),
+        "replayed",
     )
     write_parquet(result.where(F.col("resolved_on").isNull()), f"{out}/quarantined")
     write_parquet(result.where(F.col("resolved_on").isNotNull()), f"{out}/released")

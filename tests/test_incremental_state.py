@@ -44,6 +44,22 @@ def test_revenue_mart_resumes_to_full_history(spark, small_dir, early_landing):
     assert diff(resumed, spark_rows(history.full_history_run(spark, small_dir))) is None
 
 
+def test_replay_reads_the_lines_once(spark, small_dir, monkeypatch):
+    """Both output tables come from orphans and decisions that are computed once."""
+    read, write = [], incremental.write_parquet
+
+    def noted(df, *args, **options):
+        read.extend(name for name in ("order_rows", "order_item_rows") if any(f"/{name}.parquet" in f for f in df.inputFiles()))
+        write(df, *args, **options)
+
+    monkeypatch.setattr(incremental, "write_parquet", noted)
+    out = tempfile.mkdtemp(prefix="daybook-replay-")
+    rows = incremental.quarantine_replay(spark, small_dir, out)
+    assert read.count("order_item_rows") == 1 and read.count("order_rows") == 2
+    kept = spark.read.parquet(f"{out}/quarantined").unionByName(spark.read.parquet(f"{out}/released"))
+    assert diff(spark_rows(rows), spark_rows(kept)) is None
+
+
 def test_revenue_mart_takes_a_late_run_date(spark):
     """Order 1 moves from 1 to 3 January by a newer version that arrives after a later run date."""
     first, newer = "2024-01-02T00:00:00Z", "2024-01-09T00:00:00Z"
