@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.plans.history import history_job
-from daybook.session import configure
+from daybook.session import configure, work_dir
+from daybook.sinks.files import write_parquet
 from daybook.sources.landing import Landing, distinct_lines, shop_of
 
 # Days the forecast looks ahead.
@@ -71,7 +72,10 @@ def daily_revenue_forecast(
     the full-history daily revenue, or its last ``history_days`` days (days without revenue
     counting as zero).
     """
-    series = complete_daily_series(history_job(spark, folder).daily)
+    # One row a day, which the series and every step of the fit read again.
+    path = work_dir(spark, "daily_revenue")
+    write_parquet(history_job(spark, folder).daily.select("order_date", "total_revenue"), path)
+    series = complete_daily_series(spark.read.parquet(path))
     model, last = fit_forecast(series, history_days)
     return forecast_days(spark, model, last, horizon)
 

@@ -30,6 +30,19 @@ def test_forecast_beats_flat_average_on_held_out_weeks(spark):
     assert len(predicted) == 28 and model_error < 0.5 * flat_error
 
 
+def test_forecast_learns_from_daily_revenue_that_is_kept(spark, small_dir, monkeypatch):
+    """The fit goes over its series several times; none of them may read the lines again."""
+    read, fit = [], monitoring.fit_forecast
+
+    def noted(series, *args):
+        read.extend(series.inputFiles())
+        return fit(series, *args)
+
+    monkeypatch.setattr(monitoring, "fit_forecast", noted)
+    monitoring.daily_revenue_forecast(spark, small_dir)
+    assert read and not any("_rows.parquet" in name for name in read)
+
+
 def test_forecast_runs_on_landed_data(spark, small_dir):
     out = monitoring.daily_revenue_forecast(spark, small_dir, horizon=14)
     rows = out.collect()
