@@ -16,10 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.components import saved
+from daybook.llm.id_filter import id_filter, passing
 from daybook.llm.word_hashes import hashed_spans, text_bytes, text_slices, word_spans
 
 #: How many labelled documents, and bytes of text, one process learns from; more are dealt out to tasks.
@@ -34,8 +36,8 @@ LEAST_TOXIC = 15
 #: Thresholds to choose from: the lowest that errs least, with a false alarm weighing double.
 TRIED = np.arange(0.5, 0.91, 0.05)
 _SLICE_BYTES = 1 << 22
-#: Training may run in the driver's process, next to much else, so it takes smaller runs of text.
-_TRAINING_SLICE = 1 << 20
+#: Answers of all filters at all words take many times the text's memory, so they go by smaller runs of text.
+_SMALL_SLICE = 1 << 20
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def sliced_word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """As :func:`word_codes`, one run of texts after the other. A word has a row for each run that it is in."""
     rows, tables, places, known = [], [], [np.zeros(1, dtype=np.int64)], 0
-    for at, upto in text_slices(texts, _TRAINING_SLICE):
+    for at, upto in text_slices(texts, _SMALL_SLICE):
         own, table, ends = word_codes(texts.slice(at, upto - at))
         rows.append((own + known).astype(np.int32))
         tables.append(table.astype(np.int32))
@@ -187,7 +189,7 @@ def _calibrate(network: Network, texts: pa.Array, toxic: np.ndarray, languages:
     network.thresholds = {None: 0.7}
     if len(toxic) < 20 or not 0 < toxic.sum() < len(toxic):
         return
-    slices = [texts.slice(at, upto - at) for at, upto in text_slices(texts, _TRAINING_SLICE)]
+    slices = [texts.slice(at, upto - at) for at, upto in text_slices(texts, _SMALL_SLICE)]
     features = np.concatenate([network.features(part) for part in slices])
     raw = (features @ network.weights + network.bias).astype(np.float64)
     network.slope, network.shift = _fitted(raw, toxic, np.ones(len(raw)))
@@ -276,7 +278,7 @@ def _calibrate_on_all(network: Network, held: DataFrame) -> None:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
+            for at, upto in text_slices(batch["text"], _SMALL_SLICE):
                 part = batch.slice(at, upto - at)
                 raw = network.features(part["text"]) @ network.weights + network.bias
                 yield pa.RecordBatch.from_arrays([part["lang"], part["toxic"], pa.array(raw.astype(np.float64))], ["lang", "toxic", "raw"])
@@ -300,19 +302,44 @@ def _calibrate_on_all(network: Network, held: DataFrame) -> None:
         network.thresholds[row.lang] = float(TRIED[int(np.argmin(row.wrong))])
 
 
-def train_on_all(labelled: DataFrame, tasks: int, seed: int = 3) -> Network:
-    """As :func:`train`, for a table (doc_id, text, lang, toxic) of any size that so many ``tasks`` share."""
+def dealt_documents(rows: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+    """The labelled documents with their labels, dealt out to so many ``tasks`` by doc_id.
+
+    Texts without a label stay where they are; those with one are moved once.
+    """
+    key = F.xxhash64("doc_id")
+    wanted = rows.sparkSession.sparkContext.broadcast(id_filter(known.select(key).distinct()))
+
+    @F.pandas_udf("boolean")
+    def asked(keys: pd.Series) -> pd.Series:
+        return passing(wanted.value, pa.array(keys, pa.int64())).to_pandas()
+
+    texts = rows.where("doc_id is not null").where(asked(key)).withColumn("is_text", F.lit(True))
+    labels = known.select("doc_id", F.col("toxic").cast("long").alias("label"))
+    dealt = texts.unionByName(labels, allowMissingColumns=True).repartition(tasks, "doc_id")
+    # A join would deal both sides again, to as many tasks as the session's shuffles have.
+    found = F.collect_list("label").over(Window.partitionBy("doc_id"))
+    return dealt.withColumn("found", found).where("is_text").select(*rows.columns, F.explode("found").alias("toxic"))
+
+
+def train_on_all(rows: DataFrame, known: DataFrame, tasks: int, seed: int = 3) -> Network:
+    """As :func:`train`, for documents (doc_id, text, lang) and labels (doc_id, toxic) of any number.
+
+    So many ``tasks`` share them. Every pass reads the same dealt documents, which are kept on disk until the end.
+    """
     rng = np.random.default_rng(seed)
     back = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1000)) < int(1000 * HELD_BACK)
-    labelled = saved(labelled.withColumn("toxic", F.col("toxic").cast("long")).withColumn("back", back), "labelled")
-    learned = labelled.where("not back")
-    number, share = learned.agg(F.count("*"), F.avg("toxic")).head()
-    network = _untrained(_counts_of_all(learned), share, rng)
-    dealt = learned.repartition(tasks, "doc_id").sortWithinPartitions("doc_id")
-    passes = min(MOST_EPOCHS, -(-STEPS * tasks // max(1, number)))
-    for turn in range(passes):
-        network = _pass_over_all(network, dealt, RATE / (1 + 5 * turn / passes), seed + turn)
-    _calibrate_on_all(network, labelled.where("back"))
+    dealt = dealt_documents(rows, known, tasks).withColumn("back", back).persist(StorageLevel.DISK_ONLY)
+    try:
+        learned = dealt.where("not back")
+        number, share = learned.agg(F.count("*"), F.avg("toxic")).head()
+        network = _untrained(_counts_of_all(learned), share, rng)
+        passes = min(MOST_EPOCHS, -(-STEPS * tasks // max(1, number)))
+        for turn in range(passes):
+            network = _pass_over_all(network, learned, RATE / (1 + 5 * turn / passes), seed + turn)
+        _calibrate_on_all(network, dealt.where("back"))
+    finally:
+        dealt.unpersist()
     return network
 
 
@@ -330,7 +357,7 @@ def fit_toxicity(
     number, size = sizes.agg(F.count("*"), F.sum("size")).head()
     tasks = max(-(-number // documents), -(-(size or 0) // most_bytes))
     if tasks > 1:
-        return train_on_all(rows.join(known, "doc_id"), tasks, seed)
+        return train_on_all(rows, known, tasks, seed)
     table = rows.join(known, "doc_id").orderBy("doc_id").toArrow()
     texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.string())
     return train(texts, table["toxic"].to_numpy().astype(np.int64), table["lang"].to_pylist(), seed)
@@ -349,7 +376,7 @@ def toxicity(docs: DataFrame, network: Network) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = pa.array(batch, pa.string())
-            parts = [shared.value.scores(texts.slice(at, upto - at)) for at, upto in text_slices(texts, _SLICE_BYTES)]
+            parts = [shared.value.scores(texts.slice(at, upto - at)) for at, upto in text_slices(texts, _SMALL_SLICE)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     threshold = F.lit(network.thresholds[None])

@@ -245,6 +245,22 @@ def test_toxicity_learns_from_every_labelled_document(table, spark):
     assert (network.scores(pa.array([sentence(k, 30) for k in range(1000, 1200)])) < 0.5).mean() > 0.97
 
 
+def test_toxicity_moves_labelled_texts_once(table, spark, monkeypatch):
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(0, 800, 2)], "doc_id long, toxic int")
+    plans, one_pass = [], toxicity._pass_over_all
+
+    def noted(network, dealt, *settings):
+        plans.append(dealt._jdf.queryExecution().optimizedPlan().toString())
+        counts = dealt.groupBy(F.spark_partition_id()).count().collect()
+        assert len(counts) == 2 and sum(r["count"] for r in counts) < 400
+        return one_pass(network, dealt, *settings)
+
+    monkeypatch.setattr(toxicity, "_pass_over_all", noted)
+    monkeypatch.setattr(toxicity, "STEPS", 400)
+    toxicity.fit_toxicity(table([sentence(k, 30) for k in range(800)]), labels, documents=200)
+    assert len(plans) > 1 and all("InMemoryRelation" in plan.splitlines()[1] for plan in plans), plans
+
+
 def test_likelihood_prefers_the_usual_word_order(table, odd_texts):
     line = "the cat sat on a mat while one dog ran over that hill".split()
     texts = [" ".join(line * 20) for _ in range(40)]
