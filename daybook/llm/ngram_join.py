@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.components import connected_components, saved
@@ -40,6 +40,8 @@ SHARED = 4
 #: Eighths of all possible shingles that are looked at to see how many a text has for itself. Most
 #: texts show in the first that they cannot link; the whole sets of the others follow.
 LOOKED_AT = (3, 8)
+#: Texts are turned into sets in runs of so many bytes, whose arrays take many times as much memory.
+_SLICE_BYTES = 1 << 21
 #: Rounds in which members of a list are compared with one pivot, another one each time.
 PIVOT_ROUNDS = 2
 
@@ -60,7 +62,9 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, upto in text_slices(batch["text"]):
-                hashes = np.sort(shingle_hashes(*word_hashes(batch["text"].slice(at, upto - at)))[0])
+                run = batch["text"].slice(at, upto - at)
+                parts = [run.slice(a, b - a) for a, b in text_slices(run, _SLICE_BYTES)]
+                hashes = np.sort(np.concatenate([shingle_hashes(*word_hashes(part))[0] for part in parts]))
                 first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else hashes
                 counts = np.diff(first.astype(np.int64), append=len(hashes))
                 often = counts >= FREQUENT_IN_RUN
@@ -98,7 +102,7 @@ def shingled(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
         for batch in batches:
-            for at, upto in text_slices(batch["text"]):
+            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
                 found = shingle_sets(batch["text"].slice(at, upto - at))
                 listed, rare = zip(*[_listed(x, known, ranks, percent) for x in found], strict=True)
                 places = np.concatenate([[0], np.cumsum([len(x) for x in listed])]).astype(np.int32)
@@ -188,7 +192,7 @@ def checked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(passing(wanted.value, batch["doc_id"]))
-            for at, upto in text_slices(batch["text"]):
+            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
                 found = [x.tobytes() for x in shingle_sets(batch["text"].slice(at, upto - at))]
                 columns = [batch["doc_id"].slice(at, upto - at), pa.array(found, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles"])
@@ -220,7 +224,7 @@ def own_shingles(docs: DataFrame, members: DataFrame, eighths: int) -> DataFrame
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(passing(wanted.value, batch["doc_id"]))
-            for at, upto in text_slices(batch["text"]):
+            for at, upto in text_slices(batch["text"], _SLICE_BYTES):
                 found = shingle_sets(batch["text"].slice(at, upto - at))
                 owners = np.repeat(batch["doc_id"].slice(at, upto - at).to_numpy(), [len(x) for x in found])
                 found = np.concatenate(found)
@@ -264,19 +268,36 @@ def open_lists(lists: DataFrame, labels: DataFrame, docs: DataFrame, versions: D
     return left
 
 
-def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, versions: DataFrame, percent: int) -> DataFrame:
-    """Joins ``links`` with those that the inverted lists lead to; every linked id's component.
+def early_enough(percent: int, shared: int) -> Column:
+    """Whether two members of a list have it among the first ``shared`` that sets must share to link.
 
-    Two sets that need to share ``needed`` shingles have the first SHARED of these in common before
-    only needed - SHARED are left in either order. Shingles at later places do not count.
+    Two sets that need to share ``needed`` shingles have the first of these in common before only
+    needed - shared are left in either order. Shingles at later places do not count.
     """
-    labels = connected_components(links)
     needed = f"ceil({percent} * (n + other_n) / {100 + percent})"
-    near = F.expr(
+    return F.expr(
         f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
-        f" and place < n - {needed} + {SHARED} and other_place < other_n - {needed} + {SHARED}"
+        f" and place < n - {needed} + {shared} and other_place < other_n - {needed} + {shared}"
         f" and {needed} <= least(common, other_common)"
     )
+
+
+def meeting(members: DataFrame, percent: int, shared: int) -> DataFrame:
+    """Pairs (a, b) of list members that have ``shared`` early shingles in common, or all they need if that is fewer."""
+    pair = [F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")]
+    needed = F.min(F.expr(f"least({shared}, ceil({percent} * (n + other_n) / {100 + percent}))"))
+    met = members.where(early_enough(percent, shared)).groupBy(*pair).agg(F.count("*").alias("shared"), needed.alias("needed"))
+    return met.where("shared >= needed").select("a", "b")
+
+
+def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, versions: DataFrame, percent: int) -> DataFrame:
+    """Joins ``links`` with those that the inverted lists lead to; every linked id's component.
+
+    Members are compared with pivots first. Whoever is left meets the others by the first shingle they
+    have in common. Near copies differ in their rare shingles, which come first, so few pairs of them
+    meet that way; several shingles would bring nearly all pairs of a group together.
+    """
+    labels = connected_components(links)
     members = ["doc", "n", "common", "place", "component"]
     lists = lists.withColumn("common", F.col("n"))
     compared = None
@@ -303,11 +324,7 @@ def heavy_components(lists: DataFrame, docs: DataFrame, links: DataFrame, versio
             apart = outside.join(others, "shingle").where(
                 "component != other_component and (other_component = pivot_component or doc < other_doc)"
             )
-        pair = [F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")]
-        met = apart.where(near).groupBy(*pair).agg(
-            F.count("*").alias("shared"), F.min(F.expr(f"least({SHARED}, {needed})")).alias("least_shared")
-        )
-        pairs = met.where("shared >= least_shared").select("a", "b")
+        pairs = meeting(apart, percent, SHARED if turn < PIVOT_ROUNDS else 1)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = saved(pairs, "pairs")

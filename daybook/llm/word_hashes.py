@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; the arrays made on the way take about 30 times as much memory.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybook.llm import language_id, likelihood, toxicity
+from daybook.llm import language_id, likelihood, ngram_join, toxicity
 from daybook.llm.components import connected_components
 from daybook.llm.decontamination import benchmark_passages, nearest
 from daybook.llm.id_filter import id_filter, passing
@@ -64,6 +64,27 @@ def test_join_looks_again_only_at_texts_in_enough_lists(spark):
     assert {r.doc for r in left.select("doc").distinct().collect()} == {2, 3, 4}
 
 
+def test_few_pairs_of_near_copies_meet(table, monkeypatch):
+    # Most copies are not similar enough to link with any other. The changed words are made up for the test.
+    rng, base, texts = random.Random(8), sentence(3, 150).split(), []
+    for k in range(120):
+        changed = list(base)
+        for place in rng.sample(range(5, 145), rng.choice([1, 4, 5, 5, 5])):
+            changed[place] = f"changed{k}x{place}"
+        texts.append(" ".join(changed))
+    met = []
+
+    def counted(members, percent, shared):
+        met.append([members.where(ngram_join.early_enough(percent, n)).count() for n in (shared, ngram_join.SHARED)])
+        return meeting(members, percent, shared)
+
+    meeting = ngram_join.meeting
+    monkeypatch.setattr(ngram_join, "meeting", counted)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(table(texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == linked_groups(texts)
+    assert len(met) == ngram_join.PIVOT_ROUNDS + 1 and 2 * met[-1][0] < met[-1][1], met
+
+
 def test_id_filter_passes_all_its_ids_and_few_others(spark):
     found = id_filter(spark.range(0, 30_000, 3, 4))
     passed = np.array(passing(found, pa.array([*range(30_000), None])).to_pylist())
