@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from daybook.functions.exact import SUM_TYPE, fitting, parts_cents
 from daybook.operators.dedup import version_rank_key
 from daybook.operators.validate import item_row_reason
+from daybook.session import work_dir
+from daybook.sinks.files import write_parquet
 
 #: Exact parts of a sum that can be taken away again: decimals, amounts too large or fine for them
 #: with their number, and how many infinite and undefined amounts there are.
@@ -85,15 +87,22 @@ def _daily(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "order_date").agg(*[F.sum(c).alias(c) for c in ["orders", *PARTS]])
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def revenue_without_each_file(clean_orders: DataFrame, clean_items: DataFrame) -> DataFrame:
     """Days whose revenue or number of orders differs without a file, one row per file and day.
 
     Returns src_file, order_date, change (new, removed or changed), total_revenue and orders_count;
     the last two are those without the file, and null for a day that is gone.
     """
-    by_file = item_parts_per_file(clean_items)
+    # The days, the orders and the files' own lines each need these, so they are computed once.
+    out = work_dir(clean_items.sparkSession, "without_each_file")
+    by_file = _written(item_parts_per_file(clean_items), f"{out}/items")
     totals = by_file.groupBy("order_id").agg(*[F.sum(c).alias(f"all_{c}") for c in ["lines", *PARTS]])
-    orders = two_best_versions(clean_orders).join(totals, "order_id")
+    orders = _written(two_best_versions(clean_orders).join(totals, "order_id"), f"{out}/orders")
     whole = {p: F.col(f"all_{p}") for p in PARTS}
     now = _completed(F.col("first"))
     days = _daily(orders.select(_day_row(now, F.col("first"), 1, whole).alias("d")).select("d.*").where("order_date is not null"))

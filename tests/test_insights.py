@@ -44,6 +44,15 @@ def test_withdrawn_files_by_hand(spark):
     }
 
 
+def test_withdrawal_reads_orders_and_items_once(spark):
+    time = "2024-01-02T00:00:00Z"
+    orders = {"a/orders_2024-01-01.csv": [("1", "C1", "2024-01-01", "completed", time, None, None)]}
+    items = {"a/order_items_2024-01-01.csv": [("I1", "1", "P1", "2", "10.00", time)]}
+    found = file_withdrawal_impact(spark, write_landing(spark, orders, items))
+    assert found.count() == 2
+    assert not [name for name in found.inputFiles() if "_rows.parquet" in name]
+
+
 @pytest.mark.parametrize("min_share, large", [(0.05, 1024), (0.2, 64), (0.001, 1024)])
 def test_pairs_match_counting_all(spark, min_share, large):
     rng, baskets = random.Random(6), {}
