@@ -7,10 +7,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from daybook.plans.daily_job import RunInputError, run_csv_landing_job, run_daily_job_from_csv
 from daybook.sinks.files import read_csv, write_csv
 from daybook.sources.csv_files import HeaderError, read_csv_files
+from daybook.sources.csv_landing import load_csv_landing
 
 # Made-up sample files in the delivered layout: padded, upper-case and reordered headers, an
 # extra column, a doubled quote, a quoted newline, a short row and null tokens.
@@ -106,6 +108,22 @@ def test_landing_job_fails_single_files(spark):
     assert sorted((r.extra["shelf"] or "", r.rejection_reason) for r in items) == [("", "invalid_unit_price"), ("s3", "orphan_item")]
 
 
+def test_landing_folder_is_listed_once_for_headers_and_once_for_records(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="daybook-csv-in-")
+    for name in (f"src_file=a%2Forders_{DAY}.csv", f"src_file=b%2Forders_{DAY}.csv"):
+        os.mkdir(os.path.join(folder, name))
+        _write(folder, f"{name}/part.txt", 'order_id,customer_id,order_date,status,ingested_at,note\n1,C,,,,"two\nlines"\n2,C,,,,\n')
+    reads = []
+    for kind in ("text", "csv"):
+        read = getattr(DataFrameReader, kind)
+        monkeypatch.setattr(DataFrameReader, kind, lambda self, path, read=read, **how: reads.append(path) or read(self, path, **how))
+    lines = load_csv_landing(spark, folder).order_lines.collect()
+    assert reads == [folder, folder]
+    assert sorted((r.src_file, r.line_no, r.order_id, r.note) for r in lines) == [
+        (f"{shop}/orders_{DAY}.csv", *line) for shop in "ab" for line in ((2, "1", "two\nlines"), (3, "2", None))
+    ]
+
+
 def test_csv_dialect(spark, input_dir):
     path = os.path.join(input_dir, f"orders_{DAY}.csv")
     rows = read_csv_files(spark, [path], ORDERS.split("\n")[0], "orders").orderBy("line_no").collect()
